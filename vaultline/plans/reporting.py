@@ -236,3 +236,75 @@ UNION ALL SELECT 'stg_accounts', count(*) FROM stg_accounts
 UNION ALL SELECT 'stg_transactions', count(*) FROM stg_transactions
 UNION ALL SELECT 'int_layer', count(*) FROM int_layer"""
 )
+
+
+# Newest versions and true totals -------------------------------------------------
+
+def latest_account_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vaultline.operators import latest
+
+    return latest.latest_account_versions(raw_tables(spark, tables_dir)[1])
+
+
+def balance_by_type_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vaultline.operators import latest
+
+    return latest.balance_by_type_latest(raw_tables(spark, tables_dir)[1])
+
+
+def txn_value_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vaultline.operators import latest
+
+    return latest.txn_value_once(raw_tables(spark, tables_dir)[2])
+
+
+def customer_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from vaultline.operators import latest
+
+    return latest.customer_summary_latest(*raw_tables(spark, tables_dir))
+
+
+LATEST_CTES = """
+latest_accounts AS (
+  SELECT CAST(id AS BIGINT) AS account_id, CAST(customer_id AS BIGINT) AS customer_id,
+         lower(trim(account_type, ' ')) AS account_type, CAST(balance AS DECIMAL(18,2)) AS balance,
+         trim(currency, ' ') AS currency, date_trunc('second', created_at) AS created_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_partition DESC, src_offset DESC) AS rn
+        FROM raw_accounts) WHERE rn = 1),
+latest_customers AS (
+  SELECT CAST(id AS BIGINT) AS customer_id, trim(first_name, ' ') AS first_name,
+         trim(last_name, ' ') AS last_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY src_partition DESC, src_offset DESC) AS rn
+        FROM raw_customers) WHERE rn = 1)
+"""
+LATEST_ACCOUNT_VERSIONS_SQL = "WITH " + LATEST_CTES + "SELECT * FROM latest_accounts"
+BALANCE_BY_TYPE_LATEST_SQL = (
+    "WITH " + LATEST_CTES
+    + """SELECT account_type, currency, CAST(count(*) AS BIGINT) AS accounts,
+       CAST(sum(balance) AS DECIMAL(38,2)) AS total_balance
+FROM latest_accounts GROUP BY account_type, currency"""
+)
+TXN_VALUE_ONCE_SQL = _with(
+    """SELECT txn_type,
+       CAST(count(*) FILTER (WHERE status = 'completed') AS BIGINT) AS completed_txn_count,
+       CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failed_txn_count,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(38,2)) AS completed_txn_value,
+       CAST(coalesce(sum(amount) FILTER (WHERE status = 'failed'), 0) AS DECIMAL(38,2)) AS failed_txn_value
+FROM stg_transactions GROUP BY txn_type"""
+)
+CUSTOMER_SUMMARY_LATEST_SQL = (
+    "WITH " + STAGING_CTES + "," + LATEST_CTES
+    + """, sent AS (
+  SELECT account_id,
+    sum(amount) FILTER (WHERE status = 'completed' AND txn_type = 'withdrawal') AS w,
+    sum(amount) FILTER (WHERE status = 'completed' AND txn_type = 'transfer') AS tr,
+    sum(amount) FILTER (WHERE status = 'completed' AND txn_type = 'deposit') AS d
+  FROM stg_transactions GROUP BY account_id)
+SELECT a.customer_id, c.first_name || ' ' || c.last_name AS customer_name, a.account_id,
+       a.account_type, a.balance,
+       CAST(coalesce(s.w, 0) AS DECIMAL(38,2)) AS total_withdrawal,
+       CAST(coalesce(s.tr, 0) AS DECIMAL(38,2)) AS total_transfer,
+       CAST(coalesce(s.d, 0) AS DECIMAL(38,2)) AS total_deposit
+FROM latest_accounts a JOIN latest_customers c ON a.customer_id = c.customer_id
+LEFT JOIN sent s ON a.account_id = s.account_id"""
+)
