@@ -30,11 +30,14 @@ def value_text(value: Column) -> Column:
 
 
 def parsed(value: Column) -> Column:
-    """VARIANT of a value that is valid UTF-8 holding one complete JSON object; else NULL."""
+    """VARIANT of a value that is valid UTF-8 holding one complete JSON object; else NULL.
+
+    Text that parses as JSON and starts with ``{`` is an object, which avoids
+    materialising the whole envelope to test its type.
+    """
     raw = value.cast("string")
     v = F.try_parse_json(raw)
-    is_object = F.try_variant_get(v, "$", IMAGE_MAP_TYPE).isNotNull()
-    return F.when(F.is_valid_utf8(raw) & is_object, v)
+    return F.when(F.is_valid_utf8(raw) & F.ltrim(raw).startswith("{"), v)
 
 
 def is_object(v: Column, path: str) -> Column:

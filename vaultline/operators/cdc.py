@@ -59,8 +59,21 @@ def route_counts(records: DataFrame, tables: tuple[str, ...] = TABLES) -> DataFr
 
 
 def with_envelope(records: DataFrame) -> DataFrame:
-    """Adds ``env``: the parsed envelope, NULL when the value is not a JSON object."""
-    return records.withColumn("env", E.parsed(F.col("value")))
+    """Adds the parsed envelope once per record: ``env`` (NULL when the value is not
+    a JSON object), ``wrapped`` and ``body`` (the payload of a wrapped envelope,
+    else the envelope itself). Later steps read these columns instead of parsing
+    again."""
+    parsed = records.withColumn("env", E.parsed(F.col("value")))
+    v = F.col("env")
+    wrapped = parsed.withColumn("wrapped", v.isNotNull() & E.wrapped(v))
+    return wrapped.withColumn(
+        "body",
+        F.when(F.col("wrapped"), F.try_variant_get(v, "$.payload", "variant")).otherwise(v),
+    )
+
+
+def body(field: str, type_: str) -> Column:
+    return F.try_variant_get(F.col("body"), f"$.{field}", type_)
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
@@ -73,20 +86,23 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
         "partition",
         "offset",
         valid.alias("valid"),
-        (valid & E.wrapped(v)).alias("wrapped"),
+        F.col("wrapped"),
         (valid & E.has_schema(v)).alias("has_schema"),
-        F.when(valid, E.op(v)).alias("op"),
+        F.when(valid, body("op", "string")).alias("op"),
     )
 
 
 def images(records: DataFrame, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """Records that carry an after-image, with ``table_name, env, image, op``."""
     env = with_envelope(route_changes(records, tables))
-    return (
-        env.withColumn("image", E.after_image(F.col("env")))
-        .filter(F.col("image").isNotNull())
-        .withColumn("op", E.op(F.col("env")))
-    )
+    # Keeping rows through a one-element array and ``inline`` (a generator) stops
+    # the optimizer from pushing the image test below the parse, where it would
+    # substitute and re-run the JSON parse for every reference.
+    candidate = F.array(F.struct(body("after", "variant").alias("image")))
+    kept = F.filter(candidate, lambda x: F.coalesce(
+        F.size(F.try_variant_get(x["image"], "$", E.IMAGE_MAP_TYPE)) > 0, F.lit(False)
+    ))
+    return env.select("*", F.inline(kept)).withColumn("op", body("op", "string"))
 
 
 def after_images(records: DataFrame) -> DataFrame:
@@ -104,11 +120,13 @@ def after_images(records: DataFrame) -> DataFrame:
 def decode_table(records: DataFrame, table: str) -> DataFrame:
     """Typed after-images of one table with their lineage (partition, offset, op)."""
     img = images(records, (table,))
-    v, image = F.col("env"), F.col("image")
+    if table in MONEY_COLUMNS:
+        img = img.withColumn("decimals", E.decimal_fields(F.col("env")))
+    image = F.col("image")
     cols = []
     for name, type_ in IMAGE_COLUMNS[table]:
         if name == MONEY_COLUMNS.get(table):
-            cols.append(E.money_field(v, image, name).alias(name))
+            cols.append(_money(image, name).alias(name))
         elif type_ == "timestamp":
             cols.append(E.iso_instant(E.image_get(image, name, "string")).alias(name))
         else:
@@ -116,14 +134,20 @@ def decode_table(records: DataFrame, table: str) -> DataFrame:
     return img.select("partition", "offset", "op", *cols)
 
 
+def _money(image: Column, field: str) -> Column:
+    """A money field: decoded base64 when ``decimals`` declares it, else the JSON number."""
+    match = F.filter(F.col("decimals"), lambda f: f["field"] == field)
+    scale = F.try_element_at(match, F.lit(1))["scale"]
+    return F.when(
+        scale.isNotNull(),
+        E.decode_base64_decimal(E.image_get(image, field, "string"), scale),
+    ).otherwise(E.image_get(image, field, MONEY))
+
+
 def decode_decimals(records: DataFrame) -> DataFrame:
     """One row per record and base64 decimal field present in its after-image."""
-    env = with_envelope(route_changes(records)).filter(
-        F.col("env").isNotNull() & E.wrapped(F.col("env"))
-    )
-    image_map = F.try_variant_get(
-        E.body_get(F.col("env"), "after", "variant"), "$", E.IMAGE_MAP_TYPE
-    )
+    env = with_envelope(route_changes(records)).filter(F.col("wrapped"))
+    image_map = F.try_variant_get(body("after", "variant"), "$", E.IMAGE_MAP_TYPE)
     fields = env.select(
         "table_name", "partition", "offset", image_map.alias("image"),
         F.explode(E.decimal_fields(F.col("env"))).alias("f"),
@@ -192,8 +216,8 @@ def change_text(records: DataFrame) -> DataFrame:
 def deleted_ids(records: DataFrame, table: str) -> DataFrame:
     """``before.id`` of valid delete records of one table."""
     env = with_envelope(route_changes(records, (table,))).filter(F.col("env").isNotNull())
-    return env.filter(E.op(F.col("env")) == "d").select(
-        E.body_get(F.col("env"), "before.id", "bigint").alias("deleted_id")
+    return env.filter(body("op", "string") == "d").select(
+        body("before.id", "bigint").alias("deleted_id")
     ).filter(F.col("deleted_id").isNotNull()).distinct()
 
 
@@ -221,22 +245,26 @@ def latest_changes(records: DataFrame, table: str) -> DataFrame:
     """Per id, the newest change of one table by (source lsn, partition, offset),
     deletes included: ``id, lsn, partition, offset, deleted`` plus the typed image."""
     env = with_envelope(route_changes(records, (table,))).filter(F.col("env").isNotNull())
-    v = F.col("env")
-    image = E.after_image(v)
-    is_delete = E.op(v) == "d"
+    raw_image = body("after", "variant")
+    as_map = F.try_variant_get(raw_image, "$", E.IMAGE_MAP_TYPE)
+    env = env.withColumn("image", F.when(as_map.isNotNull() & (F.size(as_map) > 0), raw_image))
+    if table in MONEY_COLUMNS:
+        env = env.withColumn("decimals", E.decimal_fields(F.col("env")))
+    image = F.col("image")
+    is_delete = body("op", "string") == "d"
     typed = []
     for name, type_ in IMAGE_COLUMNS[table]:
         if name == MONEY_COLUMNS.get(table):
-            typed.append(E.money_field(v, image, name).alias(name))
+            typed.append(_money(image, name).alias(name))
         elif type_ == "timestamp":
             typed.append(E.iso_instant(E.image_get(image, name, "string")).alias(name))
         else:
             typed.append(E.image_get(image, name, type_).alias(name))
     changes = env.select(
-        F.when(is_delete, E.body_get(v, "before.id", "bigint"))
+        F.when(is_delete, body("before.id", "bigint"))
         .otherwise(E.image_get(image, "id", "bigint"))
         .alias("key"),
-        E.body_get(v, "source.lsn", "bigint").alias("lsn"),
+        body("source.lsn", "bigint").alias("lsn"),
         "partition",
         "offset",
         is_delete.alias("deleted"),
