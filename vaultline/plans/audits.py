@@ -79,6 +79,14 @@ def reconcile_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.reconcile_balances(ra, rt)
 
 
+def replay_funds_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statuses re-derived by replaying approvals across all accounts in id order."""
+    from vaultline.operators.replay import replay_funds_approval as replay
+
+    _, ra, rt = raw_tables(spark, tables_dir)
+    return replay(ra, rt)
+
+
 def opening(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opening_balances(raw_tables(spark, tables_dir)[1])
 
