@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def raw_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three raw tables: every loaded version of customers, accounts, transactions."""
-    return tuple(read_table(spark, folder, n) for n in RAW_TABLES)  # type: ignore[return-value]
+    c, a, t = (read_table(spark, folder, n) for n in RAW_TABLES)
+    return c, a, t
 
 
 def landed_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
