@@ -117,7 +117,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# Reference statements (DuckDB). The staging and wide-view definitions are shared.
+# The same results as SQL statements (DuckDB). The staging and wide-view definitions are shared.
 STAGING_CTES = """
 stg_customers AS (
   SELECT DISTINCT CAST(id AS BIGINT) AS customer_id, trim(first_name, ' ') AS first_name,
