@@ -3,8 +3,9 @@
 A seed is a fixed mask over consecutive words: the words under it are hashed, the
 others are ignored. The two masks below are chosen so that a window of 13 words with any
 two words replaced still agrees under one of them somewhere. Seeds of documents and
-benchmark are joined by hash; around each hit the words of both sides are compared in
-place, and the hit counts if a whole window agrees in the required share of words.
+benchmark are joined by hash. A hit says how the benchmark item lies over the document; the
+words that then face each other are compared, and a window of them must agree in the
+required share.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ WINDOW = 13
 #: Share of a window's words that must agree; 11 of 13.
 AGREE = 0.8
 #: Benchmark words that are broadcast at a time; a larger benchmark takes several passes.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 200_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -34,16 +35,23 @@ def word_hashes(text: Column) -> Column:
 def _seeds(words: DataFrame, at: str) -> DataFrame:
     """One row for each mask and place of ``words``; masks that reach past the end give none."""
     short = min(mask[-1] for mask in MASKS)
-    places = words.where(F.size("words") > short).withColumn(at, F.explode(F.sequence(F.lit(0), F.size("words") - short - 1)))
+    # A null array gives no rows. A filter in its place would be pushed down and hash all words again.
+    places = F.when(F.size("words") > short, F.sequence(F.lit(0), F.size("words") - short - 1))
     masked = [
         F.when(F.col(at) + mask[-1] < F.size("words"), F.xxhash64(F.lit(m), *(F.get("words", F.col(at) + o) for o in mask)))
         for m, mask in enumerate(MASKS)
     ]
-    return places.withColumn("seed", F.explode(F.array(*masked))).where("seed is not null")
+    seeds = words.withColumn(at, F.explode(places)).select("*", F.posexplode(F.array(*masked)).alias("mask", "seed"))
+    return seeds.where("seed is not null")
 
 
-def _window(item: Column) -> Column:
-    return F.least(F.lit(WINDOW), F.size(item))
+def _goes_on() -> Column:
+    """Whether the same mask also agrees one word earlier, so that this hit tells nothing new."""
+    earlier = F.lit(False)
+    for m, mask in enumerate(MASKS):
+        same = [F.get("words", F.col("doc_at") - 1 + o) == F.get("item", F.col("item_at") - 1 + o) for o in mask]
+        earlier = F.when(F.col("item_mask") == m, reduce(Column.__and__, same)).otherwise(earlier)
+    return (F.col("doc_at") > 0) & (F.col("item_at") > 0) & earlier
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -56,42 +64,45 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that share an id are reported together. Either table may be empty.
     """
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    items = written(items.where(F.size("words") > min(m[-1] for m in MASKS)).distinct(), "benchmark")
+    items = items.where(F.size("words") > min(m[-1] for m in MASKS)).distinct()
+    items = written(items.withColumn("key", F.xxhash64("item_id", "words")), "benchmark")
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-total // BLOCK_WORDS) or 1
     words = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block)
-        seeds = _seeds(part, "item_at").select("seed", "item_at", "item_id", F.col("words").alias("item"))
-        found.append(_seeds(words, "doc_at").join(F.broadcast(seeds), "seed").select("doc_id", "item_id", *_around_hit()))
-    hits = reduce(DataFrame.union, found).where("agreeing is not null")
-    return hits.groupBy("doc_id", "item_id").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("agreeing").alias("agreeing")
+        part = items.where(F.pmod("key", F.lit(blocks)) == block)
+        seeds = _seeds(part, "item_at").select("seed", "item_at", F.col("mask").alias("item_mask"), "key")
+        texts = part.select("key", "item_id", F.col("words").alias("item"))
+        hits = _seeds(words, "doc_at").join(F.broadcast(seeds), "seed").join(F.broadcast(texts), "key").where(~_goes_on())
+        found.append(hits.select("doc_id", "item_id", *_side_by_side()))
+    # One short row for each way to lay an item over a document.
+    return _agreeing_windows(written(reduce(DataFrame.union, found).distinct(), "hits"))
+
+
+def _side_by_side() -> tuple[Column, ...]:
+    """The words of document and item that lie over each other if the hit does."""
+    shift = F.col("doc_at") - F.col("item_at")
+    low = F.greatest(F.lit(0), -shift)
+    length = F.least(F.size("item"), F.size("words") - shift) - low
+    return (
+        (low + shift).alias("start"), F.least(F.lit(WINDOW), F.size("item")).alias("window"),
+        F.slice("words", low + shift + 1, length).alias("there"), F.slice("item", low + 1, length).alias("here"),
     )
 
 
-def _around_hit() -> tuple[Column, ...]:
-    """The best window of the item around a hit, as it lies in the document; null if none agrees."""
-    size, shift = _window(F.col("item")), F.col("doc_at") - F.col("item_at")
-    low = F.greatest(F.lit(0), -shift, F.col("item_at") - WINDOW + 1)
-    high = F.least(F.size("item"), F.size("words") - shift, F.col("item_at") + WINDOW + max(m[-1] for m in MASKS))
-    same = F.transform(
-        F.sequence(low, high - 1), lambda i: (F.get("item", i) == F.get("words", i + shift)).cast("int")
+def _agreeing_windows(pairs: DataFrame) -> DataFrame:
+    """Keep the pairs with a window that agrees in enough words, one row a document and item."""
+    pairs = pairs.where("size(here) >= window").withColumn("same", F.zip_with("here", "there", lambda a, b: (a == b).cast("int")))
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size("same") - F.col("window")),
+        lambda i: F.struct(i.alias("i"), F.aggregate(F.slice("same", i + 1, F.col("window")), F.lit(0), lambda x, y: x + y).alias("n")),
     )
-    starts = F.when(high - low >= size, F.sequence(F.lit(0), high - low - size))
-    counted = F.transform(F.array(same), lambda s: F.transform(
-        starts, lambda i: F.struct(F.aggregate(F.slice(s, i + 1, size), F.lit(0), lambda x, y: x + y).alias("n"), (-i).alias("i"))
-    ))[0]
-    best = F.transform(F.array(F.array_max(counted)), lambda b: F.when(b["n"] >= F.ceil(size * AGREE), b))[0]
-    spot = F.struct(best.alias("b"), (low + shift).alias("start"))
-    return tuple(
-        F.transform(F.array(spot), f)[0].alias(name)
-        for name, f in (
-            ("first_word", lambda s: s["start"] - s["b"]["i"]),
-            ("last_word", lambda s: s["start"] - s["b"]["i"] + size - 1),
-            ("agreeing", lambda s: s["b"]["n"]),
-        )
+    good = pairs.withColumn("good", F.filter(windows, lambda w: w["n"] >= F.ceil(F.col("window") * AGREE))).where("size(good) > 0")
+    return good.groupBy("doc_id", "item_id").agg(
+        F.min(F.col("start") + F.array_min("good.i")).alias("first_word"),
+        F.max(F.col("start") + F.array_max("good.i") + F.col("window") - 1).alias("last_word"),
+        F.max(F.array_max("good.n")).alias("agreeing"),
     )
 
 

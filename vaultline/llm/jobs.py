@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import decontamination, mixing, simhash
+from vaultline.llm import decontamination, language, licenses, mixing, simhash
 from vaultline.sources.tables import read_table
 
 SHINGLE, MAX_BITS = 3, 3
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 
 
+def hash_part(parts: int) -> Column:
+    """The part of the documents that a ``doc_id`` belongs to, for holding some out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash of every document and the smallest id of its group of near copies."""
     docs = read_table(spark, tables_dir, "documents")
@@ -29,3 +34,31 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that repeats a passage of a benchmark item, with the place."""
     docs, benchmark = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
     return decontamination.find_passages(docs, benchmark)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which licences every document names, where, and how well a known notice fits."""
+    held = licenses.scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    starts, every = F.col("names.start"), F.concat("names", "notices")
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+
+    return held.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(F.col("names")).alias("base_labels"), labels(every).alias("labels"),
+        F.coalesce(F.array_max(every["share"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def learn_languages(docs: DataFrame) -> language.Model:
+    """A language model from all labelled documents but the held-out part."""
+    return language.learn(docs.where(hash_part(4) != 2))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, read from its text; a quarter is held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify(docs.select("doc_id", "text"), learn_languages(docs))
+    return found.select("doc_id", (hash_part(4) == 2).alias("held_out"), "lang_pred", "score")
