@@ -5,11 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import decontamination, language, licenses, mixing, simhash
+from vaultline.llm import decontamination, language, licenses, mixing, simhash, topk, toxicity, urls, warc
+from vaultline.session import scratch_dir
 from vaultline.sources.tables import read_table
 
 SHINGLE, MAX_BITS = 3, 3
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
+#: Components of embeddings are rounded down to this part of one; neighbours listed for a query.
+VECTOR_SCALE, NEIGHBOURS = 1024, 10
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def hash_part(parts: int) -> Column:
@@ -62,3 +72,51 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language.identify(docs.select("doc_id", "text"), learn_languages(docs))
     return found.select("doc_id", (hash_part(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """A toxicity model from all labelled documents but the held-out part."""
+    return toxicity.learn(docs, labels.where(hash_part(5) != 0))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a fifth of the labels is held out of training."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    found = toxicity.score(docs.select("doc_id", "text"), learn_toxicity(docs, labels))
+    return found.select(
+        "doc_id", (hash_part(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest embeddings, by inner product, of every hundredth one among all others."""
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", topk.quantise(F.col("embedding"), VECTOR_SCALE).alias("vector")
+    )
+    return topk.top_k(rows, rows.where("vec_id % 100 = 0"), NEIGHBOURS)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page may be crawled, by the longest rule that fits its URL."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and report what they hold for each page."""
+    folder = scratch_dir(spark, "archive") + "/warc"
+    warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    read = warc.read_archive(spark, folder)
+    page = F.split_part(F.col("record_id"), F.lit(":"), F.lit(3)).try_cast("long").alias("page_id")
+    held = warc.written(read.select(
+        "record_id", "refers_to", "type", page, F.length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1(F.col("payload")).alias("payload_digest"),
+    ), "archived")
+    stored = held.where("type = 'response'").select(
+        F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest", F.col("page_id").alias("stored_id")
+    ).distinct()
+    again = held.where("type = 'revisit'").drop("payload_bytes", "payload_digest").join(stored, "refers_to", "left")
+    columns = ("page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"))
+    return held.where("type = 'response'").select(*columns, F.lit(None).cast("long").alias("refers_to")).union(
+        again.select(*columns, F.col("stored_id"))
+    )
