@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import MONEY
+from vaultline.functions.times import iso_instant
 
 WIDE_DECIMAL = "decimal(38,18)"
 
@@ -30,13 +31,22 @@ def _result(value: Column, reason: Column) -> Column:
     )
 
 
+def _number(text: Column) -> Column:
+    """The number as a wide decimal. Of longer fractions the last kept digit only tells
+    whether anything but zeros follows, which is all that rounding and truncating need."""
+    kept = F.regexp_extract(text, r"^\s*[+-]?\d*\.\d{17}(?=\d+\s*$)", 0)
+    rest = F.regexp_extract(text, r"^\s*[+-]?\d*\.\d{17}(\d+)\s*$", 1)
+    exact = F.when(kept == "", text).otherwise(F.concat(kept, F.when(rest.rlike("[1-9]"), "1").otherwise("0")))
+    return exact.try_cast(WIDE_DECIMAL)
+
+
 def _is_nan(text: Column) -> Column:
     return F.lower(F.trim(text)) == "nan"
 
 
 def conform_id(text: Column, nullable: bool = False) -> Column:
     """Non-negative 64-bit id; with ``nullable``, NULL and NaN give a valid NULL."""
-    number = text.try_cast(WIDE_DECIMAL)
+    number = _number(text)
     value = number.try_cast("bigint")
     missing = text.isNull() | _is_nan(text)
     rest = (
@@ -51,7 +61,7 @@ def conform_id(text: Column, nullable: bool = False) -> Column:
 
 def conform_money(text: Column, positive: bool = False) -> Column:
     """Exact DECIMAL(18,2) rounded half to even; ``positive`` also requires > 0."""
-    number = text.try_cast(WIDE_DECIMAL)
+    number = _number(text)
     value = F.bround(number, 2).try_cast(MONEY)
     reason = (
         F.when(text.isNull(), F.lit("missing amount"))
@@ -64,8 +74,8 @@ def conform_money(text: Column, positive: bool = False) -> Column:
 
 
 def conform_timestamp(text: Column) -> Column:
-    """UTC instant of ISO-8601 text, microseconds kept."""
-    value = text.try_cast("timestamp")
+    """UTC instant of an ISO-8601 date-time, microseconds kept."""
+    value = iso_instant(text)
     reason = F.when(text.isNull(), F.lit("missing time")).when(
         value.isNull(), F.concat(F.lit("unreadable time: "), text)
     )

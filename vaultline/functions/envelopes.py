@@ -29,15 +29,26 @@ def value_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parsed(value: Column) -> Column:
+def sealed(value: Column) -> Column:
+    """VARIANT array of the value and a checksum of its text, for :func:`envelope`.
+
+    A parser may stop after the first complete value. The checksum is only read as the
+    second element if the text before it is exactly one JSON value.
+    """
+    raw = value.cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
+
+
+def envelope(seal: Column, value: Column) -> Column:
     """VARIANT of a value that is valid UTF-8 holding one complete JSON object; else NULL.
 
     Text that parses as JSON and starts with ``{`` is an object, which avoids
     materialising the whole envelope to test its type.
     """
     raw = value.cast("string")
-    v = F.try_parse_json(raw)
-    return F.when(F.is_valid_utf8(raw) & F.ltrim(raw).startswith("{"), v)
+    whole = F.try_variant_get(seal, "$[1]", "bigint") == F.xxhash64(raw)
+    is_object_text = F.ltrim(raw, F.lit(" \t\r\n")).startswith("{")
+    return F.when(F.is_valid_utf8(raw) & is_object_text & whole, F.try_variant_get(seal, "$[0]", "variant"))
 
 
 def is_object(v: Column, path: str) -> Column:
@@ -53,24 +64,6 @@ def has_schema(v: Column) -> Column:
     return is_object(v, "$.schema")
 
 
-def body_get(v: Column, field: str, type_: str) -> Column:
-    """``payload.<field>`` of a wrapped envelope, ``<field>`` of a bare one."""
-    return F.when(
-        wrapped(v), F.try_variant_get(v, f"$.payload.{field}", type_)
-    ).otherwise(F.try_variant_get(v, f"$.{field}", type_))
-
-
-def op(v: Column) -> Column:
-    return body_get(v, "op", "string")
-
-
-def after_image(v: Column) -> Column:
-    """The after-image as VARIANT, NULL when it is null, missing, empty or not an object."""
-    image = body_get(v, "after", "variant")
-    as_map = F.try_variant_get(image, "$", IMAGE_MAP_TYPE)
-    return F.when(as_map.isNotNull() & (F.size(as_map) > 0), image)
-
-
 def image_get(image: Column, field: str, type_: str) -> Column:
     return F.try_variant_get(image, f"$.{field}", type_)
 
@@ -95,35 +88,19 @@ def decimal_fields(v: Column) -> Column:
     )
 
 
-def scale_of(v: Column, field: str) -> Column:
-    """Declared scale of a base64 decimal field, NULL when the field is not one."""
-    match = F.filter(decimal_fields(v), lambda f: f["field"] == field)
-    return F.try_element_at(match, F.lit(1))["scale"]
-
-
 def decode_base64_decimal(text: Column, scale: Column | int, type_: str = "decimal(18,2)") -> Column:
     """Base64 of a big-endian two's-complement integer, divided by 10^scale.
 
-    Up to eight bytes are decoded exactly; longer or malformed input gives NULL.
+    Repeated sign bytes are dropped first, so any length is read; malformed input and
+    values that ``type_`` cannot hold give NULL.
     """
     h = F.hex(F.try_to_binary(text, F.lit("base64")))
-    negative = F.substring(h, 1, 1).isin(*"89ABCDEF")
-    padded = F.when((F.length(h) > 0) & (F.length(h) <= 16), F.lpad(h, 16, F.when(negative, "F").otherwise("0")))
-    unscaled = F.conv(padded, 16, -10).try_cast("decimal(38,0)")
+    short = F.regexp_replace(h, "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))", "")
+    sign = F.when(F.substring(short, 1, 1).isin(*"89ABCDEF"), "F").otherwise("0")
+    padded = F.when(F.length(short).between(1, 32), F.lpad(short, 32, sign))
+    high = F.conv(F.substring(padded, 1, 16), 16, -10).try_cast("decimal(20,0)")
+    low = F.conv(F.substring(padded, 17, 16), 16, 10).try_cast("decimal(20,0)")
+    word = F.lit(str(1 << 64)).cast("decimal(20,0)")
+    unscaled = F.try_add(F.try_multiply(high, word), low).try_cast("decimal(38,0)")
     s = F.lit(scale) if isinstance(scale, int) else scale
-    divisor = F.pow(F.lit(10), s).cast("decimal(38,0)")
-    return (unscaled / divisor).try_cast(type_)
-
-
-def money_field(v: Column, image: Column, field: str, type_: str = "decimal(18,2)") -> Column:
-    """A money field of an image: decoded base64 when the schema declares it so,
-    the exact JSON number otherwise."""
-    scale = scale_of(v, field)
-    return F.when(
-        scale.isNotNull(), decode_base64_decimal(image_get(image, field, "string"), scale, type_)
-    ).otherwise(image_get(image, field, type_))
-
-
-def iso_instant(text: Column) -> Column:
-    """UTC instant of ISO-8601 text; an offset is honoured, none means UTC."""
-    return text.try_cast("timestamp")
+    return F.try_divide(unscaled, F.pow(F.lit(10), s).cast("decimal(38,0)")).try_cast(type_)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions import envelopes as E
 from vaultline.functions.money import MONEY
+from vaultline.functions.times import iso_instant
 
 TABLES = ("customers", "accounts", "transactions")
 
@@ -63,7 +64,8 @@ def with_envelope(records: DataFrame) -> DataFrame:
     a JSON object), ``wrapped`` and ``body`` (the payload of a wrapped envelope,
     else the envelope itself). Later steps read these columns instead of parsing
     again."""
-    parsed = records.withColumn("env", E.parsed(F.col("value")))
+    sealed = records.withColumn("seal", E.sealed(F.col("value")))
+    parsed = sealed.withColumn("env", E.envelope(F.col("seal"), F.col("value"))).drop("seal")
     v = F.col("env")
     wrapped = parsed.withColumn("wrapped", v.isNotNull() & E.wrapped(v))
     return wrapped.withColumn(
@@ -128,7 +130,7 @@ def decode_table(records: DataFrame, table: str) -> DataFrame:
         if name == MONEY_COLUMNS.get(table):
             cols.append(_money(image, name).alias(name))
         elif type_ == "timestamp":
-            cols.append(E.iso_instant(E.image_get(image, name, "string")).alias(name))
+            cols.append(iso_instant(E.image_get(image, name, "string")).alias(name))
         else:
             cols.append(E.image_get(image, name, type_).alias(name))
     return img.select("partition", "offset", "op", *cols)
@@ -146,12 +148,12 @@ def _money(image: Column, field: str) -> Column:
 
 def decode_decimals(records: DataFrame) -> DataFrame:
     """One row per record and base64 decimal field present in its after-image."""
-    env = with_envelope(route_changes(records)).filter(F.col("wrapped"))
     image_map = F.try_variant_get(body("after", "variant"), "$", E.IMAGE_MAP_TYPE)
-    fields = env.select(
-        "table_name", "partition", "offset", image_map.alias("image"),
-        F.explode(E.decimal_fields(F.col("env"))).alias("f"),
-    ).filter(F.map_contains_key("image", F.col("f.field")))
+    env = with_envelope(route_changes(records)).withColumns(
+        {"image": F.when(F.col("wrapped"), image_map), "decimals": E.decimal_fields(F.col("env"))}
+    )
+    held = F.filter("decimals", lambda f: F.coalesce(F.map_contains_key("image", f["field"]), F.lit(False)))
+    fields = env.select("table_name", "partition", "offset", "image", F.explode(held).alias("f"))
     encoded = F.try_variant_get(F.element_at("image", F.col("f.field")), "$", "string")
     return fields.select(
         "table_name",
@@ -244,23 +246,23 @@ def delete_impact(records: DataFrame) -> DataFrame:
 def latest_changes(records: DataFrame, table: str) -> DataFrame:
     """Per id, the newest change of one table by (source lsn, partition, offset),
     deletes included: ``id, lsn, partition, offset, deleted`` plus the typed image."""
-    env = with_envelope(route_changes(records, (table,))).filter(F.col("env").isNotNull())
+    env = with_envelope(route_changes(records, (table,)))
     raw_image = body("after", "variant")
     as_map = F.try_variant_get(raw_image, "$", E.IMAGE_MAP_TYPE)
     env = env.withColumn("image", F.when(as_map.isNotNull() & (F.size(as_map) > 0), raw_image))
     if table in MONEY_COLUMNS:
         env = env.withColumn("decimals", E.decimal_fields(F.col("env")))
     image = F.col("image")
-    is_delete = body("op", "string") == "d"
+    is_delete = F.coalesce(body("op", "string") == "d", F.lit(False))
     typed = []
     for name, type_ in IMAGE_COLUMNS[table]:
         if name == MONEY_COLUMNS.get(table):
             typed.append(_money(image, name).alias(name))
         elif type_ == "timestamp":
-            typed.append(E.iso_instant(E.image_get(image, name, "string")).alias(name))
+            typed.append(iso_instant(E.image_get(image, name, "string")).alias(name))
         else:
             typed.append(E.image_get(image, name, type_).alias(name))
-    changes = env.select(
+    change = F.struct(
         F.when(is_delete, body("before.id", "bigint"))
         .otherwise(E.image_get(image, "id", "bigint"))
         .alias("key"),
@@ -270,5 +272,7 @@ def latest_changes(records: DataFrame, table: str) -> DataFrame:
         is_delete.alias("deleted"),
         image.isNotNull().alias("has_image"),
         *typed,
-    ).filter(F.col("key").isNotNull() & (F.col("deleted") | F.col("has_image")))
-    return changes.drop("has_image")
+    )
+    # A generator keeps the filter from being pushed below the parse, as in ``images``.
+    kept = F.filter(F.array(change), lambda c: c["key"].isNotNull() & (c["deleted"] | c["has_image"]))
+    return env.select(F.inline(kept)).drop("has_image")

@@ -84,8 +84,7 @@ def discover_files(listing: DataFrame, warn: bool = True) -> DataFrame:
             .groupBy(F.substring_index("object_key", "/", 1).alias("folder"))
             .count()
             .orderBy("folder")
-            .limit(100)
-            .collect()
+            .toLocalIterator()
         )
         for row in unknown:
             log.warning("skipping %d object(s) in unknown folder %r", row["count"], row["folder"])
@@ -153,23 +152,32 @@ def first_failure(table: str, missing: Column | None = None) -> tuple[Column, Co
     """(column, reason) of the first failing column in column order; NULLs when valid.
 
     ``missing`` is an optional array of columns absent from the row's file; such a
-    column fails as missing before its value is looked at.
+    column fails before any value is looked at.
     """
     column: Column = F.lit(None).cast("string")
     reason: Column = F.lit(None).cast("string")
     for col in reversed(list(CONVERSIONS[table])):
-        absent = F.array_contains(missing, F.lit(col)) if missing is not None else F.lit(False)
-        bad = absent | ~F.col(f"c_{col}.valid")
-        why = F.when(absent, F.lit(f"column {col} missing from file")).otherwise(
-            F.col(f"c_{col}.reason")
-        )
+        bad = ~F.col(f"c_{col}.valid")
         column = F.when(bad, F.lit(col)).otherwise(column)
-        reason = F.when(bad, F.concat(F.lit(f"{col}: "), why)).otherwise(reason)
+        reason = F.when(bad, F.concat(F.lit(f"{col}: "), F.col(f"c_{col}.reason"))).otherwise(reason)
+    if missing is not None:
+        for col in reversed(list(CONVERSIONS[table])):
+            absent = F.array_contains(missing, F.lit(col))
+            column = F.when(absent, F.lit(col)).otherwise(column)
+            reason = F.when(absent, F.lit(f"{col}: column {col} missing from file")).otherwise(reason)
     return column, reason
 
 
+def failures(table: str) -> Column:
+    """Every failing column of a row with its reason, in column order."""
+    return F.array_compact(F.array(*[
+        F.when(~F.col(f"c_{c}.valid"), F.struct(F.lit(c).alias("column_name"), F.col(f"c_{c}.reason").alias("reason")))
+        for c in CONVERSIONS[table]
+    ]))
+
+
 def conform_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Every landed row of a table: typed columns, ``valid`` and ``reason``."""
+    """Every landed row of a table: typed columns, ``valid``, the first ``reason`` and all ``failures``."""
     conv = conversions(rows, table)
     _, reason = first_failure(table)
     return conv.select(
@@ -178,6 +186,7 @@ def conform_rows(rows: DataFrame, table: str) -> DataFrame:
         *[F.col(f"c_{col}.value").alias(col) for col in CONVERSIONS[table]],
         reason.isNull().alias("valid"),
         reason.alias("reason"),
+        failures(table).alias("failures"),
     )
 
 
@@ -260,18 +269,6 @@ def apply_defaults(listing: DataFrame, contents: dict[str, DataFrame]) -> DataFr
     return _union(parts)
 
 
-def with_defaults(rows: DataFrame, table: str, file_columns: Column) -> DataFrame:
-    """Rows with omitted defaulted columns filled; columns present stay as they are."""
-    now = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    out = rows
-    for col, v in DEFAULTS.get(table, {}).items():
-        fill = F.lit(v) if v is not None else now
-        out = out.withColumn(
-            col, F.when(~F.array_contains(file_columns, F.lit(col)), fill).otherwise(F.col(col))
-        )
-    return out
-
-
 def quarantine_rows(listing: DataFrame, contents: dict[str, DataFrame]) -> DataFrame:
     """Invalid rows of candidate files with the first failing column and a reason.
 

@@ -27,11 +27,12 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 POSTING_ORDER = ("transaction_id", "leg_order", "delta")
 
 
-def ledger_postings(staged_transactions: DataFrame) -> DataFrame:
-    """One row per posting: ``transaction_id, leg, account_id, delta``."""
-    t = staged_transactions.select(
-        "transaction_id", "account_id", "txn_type", "amount", "related_account_id", "status"
-    ).distinct()
+def ledger_postings(staged_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per posting: ``transaction_id, leg, account_id, delta``, for every staged row.
+
+    ``carry`` names columns of the transaction that each posting keeps.
+    """
+    t = staged_transactions
     done = F.col("status") == "completed"
     kind = F.col("txn_type")
     sender_delta = (
@@ -54,11 +55,13 @@ def ledger_postings(staged_transactions: DataFrame) -> DataFrame:
         ),
     )
     legs = F.filter(F.array(sender, counterparty), lambda x: x.isNotNull())
-    return t.select("transaction_id", F.inline(legs)).select(
+    kept = t.select("transaction_id", *(F.col(c).alias(f"txn_{c}") for c in carry), F.inline(legs))
+    return kept.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"),
         "leg",
         F.col("account_id").cast("bigint").alias("account_id"),
         "delta",
+        *(F.col(f"txn_{c}").alias(c) for c in carry),
     )
 
 
@@ -68,9 +71,10 @@ def running_balances(
     """Balance after every posting of every account with an opening balance.
 
     ``opening`` has ``account_id, opening``; ``postings`` comes from
-    :func:`ledger_postings`. A sender leg sorts before a counterparty leg of the
-    same transaction.
+    :func:`ledger_postings`, whose carried columns are kept. A sender leg sorts before a
+    counterparty leg of the same transaction.
     """
+    carried = [c for c in postings.columns if c not in ("account_id", "transaction_id", "leg", "delta")]
     p = postings.join(opening, "account_id", "inner").withColumns(
         {
             "leg_order": F.when(F.col("leg") == "sender", 0).otherwise(1),
@@ -99,6 +103,7 @@ def running_balances(
         (F.col("opening") + F.col("before") + F.sum("delta").over(within))
         .cast(TOTAL)
         .alias("balance_after"),
+        *carried,
     )
 
 
@@ -116,58 +121,32 @@ def audit_funds_rule(
 ) -> DataFrame:
     """Transactions whose recorded status breaks the funds rule, or whose
     counterparty breaks the transfer rules; one row per transaction and problem."""
-    staged = stg_transactions(raw_transactions)
-    opening = opening_balances(raw_accounts)
-    t = staged.select(
-        "transaction_id", "account_id", "txn_type", "amount", "related_account_id", "status"
-    ).distinct().join(opening.select("account_id"), "account_id", "left_semi")
-    balances = running_balances(opening, ledger_postings(staged), bucket_width)
-    prior = (
-        balances.filter(F.col("leg") == "sender")
-        .select(
-            "transaction_id",
-            "account_id",
-            (F.col("balance_after") - F.col("delta")).cast(TOTAL).alias("prior_balance"),
-        )
-        .dropDuplicates(["transaction_id", "account_id"])
-    )
-    kind = F.col("txn_type")
-    expected = (
-        F.when(kind == "deposit", F.lit("completed"))
-        .when(
-            kind.isin("withdrawal", "transfer"),
-            F.when(F.col("prior_balance") >= F.col("amount"), F.lit("completed")).otherwise(
-                F.lit("failed")
-            ),
-        )
-    )
-    checked = t.join(prior, ["transaction_id", "account_id"], "left").withColumn(
-        "expected_status", expected
-    )
-    status_problems = checked.filter(
-        F.col("expected_status").isNotNull()
-        & ~F.col("status").eqNullSafe(F.col("expected_status"))
-    ).select(
-        "transaction_id",
-        "account_id",
-        F.lit("status").alias("problem"),
-        F.col("status").alias("recorded_status"),
-        "expected_status",
-        "prior_balance",
+    recorded = ("txn_type", "amount", "related_account_id", "status")
+    postings = ledger_postings(stg_transactions(raw_transactions), carry=recorded)
+    balances = running_balances(opening_balances(raw_accounts), postings, bucket_width)
+    kind, status = F.col("txn_type"), F.col("status")
+    prior = (F.col("balance_after") - F.col("delta")).cast(TOTAL)
+    sent = balances.filter(F.col("leg") == "sender").withColumn("prior_balance", prior)
+    expected = F.when(kind == "deposit", F.lit("completed")).when(
+        kind.isin("withdrawal", "transfer"),
+        F.when(F.col("prior_balance") >= F.col("amount"), F.lit("completed")).otherwise(F.lit("failed")),
     )
     bad_counterparty = F.when(
         kind == "transfer",
         F.col("related_account_id").isNull() | (F.col("related_account_id") == F.col("account_id")),
     ).otherwise(F.col("related_account_id").isNotNull())
-    counterparty_problems = t.filter(bad_counterparty).select(
-        "transaction_id",
-        "account_id",
-        F.lit("counterparty").alias("problem"),
-        F.col("status").alias("recorded_status"),
-        F.lit(None).cast("string").alias("expected_status"),
-        F.lit(None).cast(TOTAL).alias("prior_balance"),
-    )
-    return status_problems.unionByName(counterparty_problems)
+
+    def problem(name: str, found, expected_status, prior_balance):
+        return F.when(found, F.struct(
+            F.lit(name).alias("problem"), status.alias("recorded_status"),
+            expected_status.cast("string").alias("expected_status"), prior_balance.cast(TOTAL).alias("prior_balance"),
+        ))
+
+    problems = F.array_compact(F.array(
+        problem("status", expected.isNotNull() & ~status.eqNullSafe(expected), expected, F.col("prior_balance")),
+        problem("counterparty", bad_counterparty, F.lit(None), F.lit(None)),
+    ))
+    return sent.select("transaction_id", "account_id", F.inline(problems))
 
 
 def reconcile_balances(raw_accounts: DataFrame, raw_transactions: DataFrame) -> DataFrame:

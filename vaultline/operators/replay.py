@@ -37,10 +37,10 @@ from vaultline.session import cut_lineage
 log = logging.getLogger(__name__)
 
 KNOWN_TYPES = ("deposit", "withdrawal", "transfer")
-IDENTITY = ["transaction_id", "account_id", "txn_type", "amount", "related_account_id"]
+IDENTITY = ["transaction_id", "account_id", "txn_type", "amount", "related_account_id", "created"]
 RESULT_SCHEMA = (
     "transaction_id bigint, account_id bigint, txn_type string, amount decimal(18,2), "
-    "related_account_id bigint, derived_status string, sender_balance_after decimal(38,2)"
+    "related_account_id string, created bigint, derived_status string, sender_balance_after decimal(38,2)"
 )
 
 
@@ -50,14 +50,14 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     Kind 0 is the account's own transaction, kind 1 a credit it receives from
     another account; a completed transfer to itself is debited and credited in
     the same step. The running balance is carried across batches of the same
-    account.
+    account. Counterparties come as text: as nullable numbers they would lose digits.
     """
     current, balance = None, None
     for pdf in batches:
         out_rows = []
-        for acct, tid, kind, ttype, amount, related, opening in zip(
+        for acct, tid, kind, ttype, amount, related, created, opening in zip(
             pdf["account_id"], pdf["transaction_id"], pdf["kind"], pdf["txn_type"],
-            pdf["amount"], pdf["related_account_id"], pdf["opening"],
+            pdf["amount"], pdf["related_account_id"], pdf["created"], pdf["opening"],
         ):
             if acct != current:
                 current, balance = acct, opening
@@ -70,24 +70,25 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             elif balance >= amount:
                 balance = balance - amount
                 status = "completed"
-                if ttype == "transfer" and related == acct:
+                if ttype == "transfer" and related == str(acct):
                     balance = balance + amount
             else:
                 status = "failed"
-            out_rows.append((tid, acct, ttype, amount, related, status, balance))
+            out_rows.append((tid, acct, ttype, amount, related, created, status, balance))
         yield pd.DataFrame(
             out_rows,
             columns=["transaction_id", "account_id", "txn_type", "amount", "related_account_id",
-                     "derived_status", "sender_balance_after"],
+                     "created", "derived_status", "sender_balance_after"],
         )
 
 
 def replay_funds_approval(
-    raw_accounts: DataFrame, raw_transactions: DataFrame, max_rounds: int | None = None
+    raw_accounts: DataFrame, raw_transactions: DataFrame
 ) -> DataFrame:
     """Derived status and sender balance after every distinct staged transaction."""
     opening = opening_balances(raw_accounts)
-    txns = stg_transactions(raw_transactions).select(*IDENTITY, "status").distinct()
+    staged = stg_transactions(raw_transactions).withColumn("created", F.unix_micros(F.col("created_at").cast("timestamp")))
+    txns = staged.select(*IDENTITY, "status")
     with_opening = txns.join(opening, "account_id", "left")
     replayable = with_opening.filter(
         F.col("opening").isNotNull() & F.col("txn_type").isin(*KNOWN_TYPES)
@@ -95,7 +96,7 @@ def replay_funds_approval(
     own = cut_lineage(
         replayable.select(
             "account_id", "transaction_id", F.lit(0).alias("kind"), "txn_type", "amount",
-            "related_account_id", "opening",
+            F.col("related_account_id").cast("string").alias("related_account_id"), "created", "opening",
         )
     )
     senders = own.select("account_id").distinct()
@@ -124,7 +125,7 @@ def replay_funds_approval(
         credits = credit_targets.join(guess.filter("completed"), IDENTITY, "left_semi").select(
             F.col("related_account_id").alias("account_id"), "transaction_id",
             F.lit(1).alias("kind"), F.lit(None).cast("string").alias("txn_type"), "amount",
-            F.lit(None).cast("bigint").alias("related_account_id"),
+            F.lit(None).cast("string").alias("related_account_id"), "created",
             F.col("target_opening").alias("opening"),
         )
         events = own.unionByName(credits)
@@ -132,6 +133,7 @@ def replay_funds_approval(
             events.repartition("account_id")
             .sortWithinPartitions("account_id", "transaction_id", "kind", "txn_type", "amount")
             .mapInPandas(_replay_partition, RESULT_SCHEMA)
+            .withColumn("related_account_id", F.col("related_account_id").cast("bigint"))
         )
         new_guess = cut_lineage(
             result.filter(F.col("txn_type") == "transfer").select(
@@ -146,7 +148,7 @@ def replay_funds_approval(
         )
         log.info("funds replay round %d: statuses %s", rounds, "changed" if changed else "stable")
         guess = new_guess
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
+        if not changed:
             break
     replayed = result.select(
         "transaction_id", "derived_status", F.col("sender_balance_after").cast(TOTAL)

@@ -97,14 +97,14 @@ def merge_table_changes(
     Each merge writes a new numbered version of the state folder; the newest
     committed version is the current one. Returns the present rows.
     """
-    versions = [
+    started = [
         int(d.split("=", 1)[1]) for d in fs.child_dirs(spark, state_dir) if d.startswith("v=")
     ]
-    versions = [v for v in versions if fs.committed(spark, f"{state_dir}/v={v}")]
-    current = max(versions) if versions else None
+    versions = [v for v in started if fs.committed(spark, f"{state_dir}/v={v}")]
+    current = max(versions, default=None)
     state = spark.read.parquet(f"{state_dir}/v={current}") if current is not None else None
     new_state = merge.merge_changes(state, cdc.latest_changes(changes, table), table)
-    nxt = (current or 0) + 1
+    nxt = max(started, default=0) + 1  # never that of a merge that stopped half-way
     new_state.write.mode("errorifexists").parquet(f"{state_dir}/v={nxt}")
     return merge.present_rows(spark.read.parquet(f"{state_dir}/v={nxt}"), table)
 

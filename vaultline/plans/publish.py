@@ -20,19 +20,23 @@ from vaultline.sources import warehouse as W
 from vaultline.sources.tables import raw_tables
 
 DATABASE = "vaultline_marts"
+CHANGES_DATABASE = "vaultline_changes_marts"
 
 
 def publish(
     spark: SparkSession, raw_customers: DataFrame, raw_accounts: DataFrame,
-    raw_transactions: DataFrame, marts_dir: str, database: str = DATABASE,
+    raw_transactions: DataFrame, marts_dir: str, database: str = DATABASE, view_prefix: str = "",
 ) -> DataFrame:
-    """Views for staging and the wide view, nine mart tables; returns row counts."""
+    """Views for staging and the wide view, nine mart tables; returns row counts.
+
+    Runs over different raw tables need a ``database`` and ``view_prefix`` of their own.
+    """
     use_utc(spark)
-    staging.stg_customers(raw_customers).createOrReplaceTempView("stg_customers")
-    staging.stg_accounts(raw_accounts).createOrReplaceTempView("stg_accounts")
-    staging.stg_transactions(raw_transactions).createOrReplaceTempView("stg_transactions")
+    staging.stg_customers(raw_customers).createOrReplaceTempView(view_prefix + "stg_customers")
+    staging.stg_accounts(raw_accounts).createOrReplaceTempView(view_prefix + "stg_accounts")
+    staging.stg_transactions(raw_transactions).createOrReplaceTempView(view_prefix + "stg_transactions")
     staging.int_layer(raw_customers, raw_accounts, raw_transactions).createOrReplaceTempView(
-        "int_layer"
+        view_prefix + "int_layer"
     )
     activity = cut_lineage(staging.account_activity(raw_customers, raw_accounts, raw_transactions))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{marts_dir}'")
@@ -96,5 +100,5 @@ def changes_to_marts(spark: SparkSession, tables_dir: str, work_dir: str | None
             files = files.unionByName(f)
         W.record_loaded(files, wh, load_id)
     raw = [W.raw_rows(spark, wh, t) for t in cdc.TABLES]
-    publish(spark, *raw, f"{work}/marts")
+    publish(spark, *raw, f"{work}/marts", database=CHANGES_DATABASE, view_prefix="changes_")
     return spark.read.parquet(f"{work}/marts/total_txn_value")

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, the zone every stored instant uses."""
+    """Pin the session time zone to UTC, the zone every stored instant uses, and let JSON
+    objects repeat a key, as JSON does (the last one counts)."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

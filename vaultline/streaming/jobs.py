@@ -9,10 +9,11 @@ bucket directly (:mod:`vaultline.sources.changes`).
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vaultline.functions.text import clean_word
 from vaultline.operators import cdc, landed
@@ -24,13 +25,18 @@ from vaultline.sources.changes import read_folder, write_topic_log
 from vaultline.sources.tables import landed_tables, read_table
 from vaultline.streaming import landing as L
 
-TOPIC_LOG_FILES = 8
+#: A replayed log has at least so many files, and no file has more rows.
+LEAST_FILES, ROWS_PER_FILE = 4, 250_000
 
 
-def topic_log(spark: SparkSession, tables_dir: str, files: int = TOPIC_LOG_FILES) -> str:
-    """Replay folder of the change records, ``files`` Parquet files in offset order."""
-    path = scratch_dir(spark, "topic-log") + "/records"
-    return write_topic_log(read_table(spark, tables_dir, "change_records"), path, files)
+def log_files(rows: DataFrame) -> int:
+    return max(LEAST_FILES, -(-rows.count() // ROWS_PER_FILE))
+
+
+def topic_log(spark: SparkSession, tables_dir: str) -> str:
+    """Replay folder of the change records, Parquet files in offset order."""
+    path, records = scratch_dir(spark, "topic-log") + "/records", read_table(spark, tables_dir, "change_records")
+    return write_topic_log(records, path, log_files(records))
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,11 +123,17 @@ def txn_status_batch(state_dir: str, counts_dir: str):
     return apply
 
 
-def stream_txn_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live completed / failed counts per type over the transaction change stream."""
-    work = scratch_dir(spark, "txn-status")
+def stream_txn_status(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, log: str | None = None
+) -> DataFrame:
+    """Live completed / failed counts per type over the transaction change stream.
+
+    State and checkpoint live in ``work_dir``; given again with the same ``log``, a folder of
+    topic records that may have grown, the stream goes on where it stopped.
+    """
+    work = work_dir or scratch_dir(spark, "txn-status")
     state_dir, counts_dir = f"{work}/state", f"{work}/counts"
-    stream = read_folder(spark, topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
+    stream = read_folder(spark, log or topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
     q = (
         stream.writeStream.foreachBatch(txn_status_batch(state_dir, counts_dir))
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -137,65 +149,70 @@ def stream_txn_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Scheduled loads of newly landed files ---------------------------------------------
 
-LISTING_LOG_FILES = 6
-
-
-def listing_log(spark: SparkSession, tables_dir: str, files: int = LISTING_LOG_FILES) -> str:
+def listing_log(spark: SparkSession, tables_dir: str) -> str:
     """The bucket listing as a folder of files in ``last_modified`` order."""
     path = scratch_dir(spark, "listing-log") + "/objects"
     listing = read_table(spark, tables_dir, "landed_files")
-    listing.repartitionByRange(files, "last_modified", "object_key").sortWithinPartitions(
+    listing.repartitionByRange(log_files(listing), "last_modified", "object_key").sortWithinPartitions(
         "last_modified", "object_key"
     ).write.parquet(path)
     return path
 
 
-def load_batch(contents: dict[str, DataFrame], warehouse: str, reports: str):
-    """foreachBatch function: load a trigger's newly listed objects."""
+def load_batch(contents: dict[str, DataFrame], warehouse: str, reports: str, stream_id: str):
+    """foreachBatch function: load a trigger's newly listed objects.
+
+    ``stream_id`` belongs to the checkpoint: a retried trigger repeats its run, and no
+    other stream into the same warehouse is taken for it.
+    """
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         candidates = landed.discover_files(batch, warn=True)
         report = load.run_load(
-            spark, candidates, contents, warehouse, policy="quarantine", run_id=f"trigger-{epoch}"
+            batch.sparkSession, candidates, contents, warehouse, policy="quarantine", run_id=f"{stream_id}-{epoch}"
         )
         report.write.mode("overwrite").parquet(f"{reports}/epoch={epoch}")
 
     return apply
 
 
-def stream_landed_to_raw(
-    spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+def start_scheduled_load(
+    spark: SparkSession, listing: str, contents: dict[str, DataFrame], warehouse: str, checkpoint: str,
     interval: str | None = None,
-) -> DataFrame:
-    """Load newly listed objects trigger by trigger; returns the outcome of every
-    candidate over the whole listing. ``interval`` runs on a fixed schedule (for
-    example ``"5 minutes"``); None loads what is listed now and stops."""
+) -> StreamingQuery:
+    """Load objects as they are added to ``listing``, a folder of listing files.
+
+    ``interval`` runs on a fixed schedule (for example ``"5 minutes"``) until the returned query is
+    stopped; None loads what is listed now and ends. Started again with the same ``checkpoint``,
+    it goes on where it stopped. Outcomes are kept below ``checkpoint``.
+    """
     use_utc(spark)
-    work = scratch_dir(spark, "landed-to-raw")
-    target = warehouse or f"{work}/warehouse"
-    W.create_tables(spark, target, seed_manifest=read_table(spark, tables_dir, "loaded_objects"))
-    source = listing_log(spark, tables_dir)
-    stream = (
-        spark.readStream.schema(read_table(spark, tables_dir, "landed_files").schema)
-        .option("maxFilesPerTrigger", "1")
-        .parquet(source)
-    )
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    schema = "object_key string, etag string, size_bytes bigint, last_modified timestamp, num_rows bigint, columns array<string>"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(listing)
     writer = stream.writeStream.foreachBatch(
-        load_batch(landed_tables(spark, tables_dir), target, f"{work}/reports")
-    ).option("checkpointLocation", f"{work}/checkpoint")
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(
-        processingTime=interval
-    )
-    q = writer.start()
-    if interval is None:
-        q.awaitTermination()
-    if not fs.exists(spark, f"{work}/reports"):
+        load_batch(contents, warehouse, f"{checkpoint}/reports", stream_id)
+    ).option("checkpointLocation", f"{checkpoint}/stream")
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    return writer.trigger(**trigger).start()
+
+
+def scheduled_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The outcome of every object that a scheduled load has handled so far."""
+    if not fs.exists(spark, f"{checkpoint}/reports"):
         return spark.createDataFrame(
             [], "object_key string, table_name string, outcome string, rows_loaded bigint"
         )
-    return spark.read.parquet(f"{work}/reports").drop("epoch")
+    return spark.read.parquet(f"{checkpoint}/reports").drop("epoch")
 
 
-def new_run_id() -> str:
-    return uuid.uuid4().hex
+def stream_landed_to_raw(
+    spark: SparkSession, tables_dir: str, warehouse: str | None = None, checkpoint: str | None = None,
+) -> DataFrame:
+    """Load all listed objects trigger by trigger; returns the outcome of every candidate."""
+    work = scratch_dir(spark, "landed-to-raw")
+    target = warehouse or f"{work}/warehouse"
+    W.create_tables(spark, target, seed_manifest=read_table(spark, tables_dir, "loaded_objects"))
+    at = checkpoint or f"{work}/checkpoint"
+    start_scheduled_load(spark, listing_log(spark, tables_dir), landed_tables(spark, tables_dir), target, at).awaitTermination()
+    return scheduled_outcomes(spark, at)

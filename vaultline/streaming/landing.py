@@ -68,18 +68,15 @@ def await_all(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def stop_after_first_batch(queries: list[StreamingQuery], timeout_s: float = 300.0) -> None:
+def stop_after_first_batch(queries: list[StreamingQuery]) -> None:
     """Stop running queries once each has committed at least one non-empty batch."""
-    deadline = time.time() + timeout_s
     pending = list(queries)
-    while pending and time.time() < deadline:
+    while pending:
         for q in list(pending):
             if any(p.get("numInputRows", 0) > 0 for p in q.recentProgress) or not q.isActive:
                 q.stop()
                 pending.remove(q)
         time.sleep(0.2)
-    for q in pending:
-        q.stop()
 
 
 def landed_images(spark: SparkSession, root: str) -> DataFrame:
