@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.llm import decontamination, jobs, language, mixing, simhash, toxicity
-from vaultline.llm.common import written
+from vaultline.llm.common import packed, written
 from vaultline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, which are in no language."""
-    found = language.identify(docs, jobs.learn_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    found = language.identify(docs.select(packed(docs).alias("doc"), "text"), jobs.learn_languages(docs))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = jobs.learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(docs.select(packed(docs).alias("doc"), "text"), model).where("score < 0.5").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     mix = written(mixing.mix_sources(docs, jobs.MIX_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")), "mix")
     taken = docs.join(mix.where("copies > 0"), docs.doc_id.eqNullSafe(mix.doc_id))
-    return taken.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return taken.select(*(docs[c] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -19,6 +19,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed(df: DataFrame, *replaced: str) -> Column:
+    """The columns of ``df``, without those that are to be replaced, as one column ``row``.
+
+    They can be unpacked by ``row.*`` whatever columns a step adds in between.
+    """
+    return F.struct(*(df[c] for c in df.columns if c not in replaced)).alias("row")
+
+
 def uniform(*key: Column) -> Column:
     """A number in [0, 1) that depends on the key alone, so that reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*key), 11) / F.lit(float(1 << 53))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import uniform
+from vaultline.llm.common import packed, uniform
 
 #: Documents a language is learned from, on average; all if it has fewer.
 SAMPLE = 1500
@@ -151,6 +151,5 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", predict(F.col("text").cast("binary"))).select(
-        *(docs[c] for c in docs.columns if c not in ("lang_pred", "score")), "_found.lang_pred", "_found.score"
-    )
+    found = predict(F.col("text").cast("binary")).alias("found")
+    return docs.select(packed(docs, "lang_pred", "score"), found).select("row.*", "found.*")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.common import packed
+
 #: Rarest words of a template that are indexed.
 INDEXED = 3
 #: Share of a template's words that must stand in place.
@@ -135,9 +137,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and where a notice stands, each an array of ``(label, start, share)``."""
     index = Index(NAMES + NOTICES, count_documents(docs, NAMES + NOTICES))
     named = F.array(*(F.lit(t.label) for t in NAMES))
-    held = docs.withColumn("_scan", notices(F.col("text"), index))
+    held = docs.select(packed(docs, "n_words", "names", "notices"), notices(F.col("text"), index).alias("scan"))
     return held.select(
-        *(docs[c] for c in docs.columns if c not in ("n_words", "names", "notices")), "_scan.n_words",
-        F.filter("_scan.found", lambda f: F.array_contains(named, f["label"])).alias("names"),
-        F.filter("_scan.found", lambda f: ~F.array_contains(named, f["label"])).alias("notices"),
+        "row.*", "scan.n_words",
+        F.filter("scan.found", lambda f: F.array_contains(named, f["label"])).alias("names"),
+        F.filter("scan.found", lambda f: ~F.array_contains(named, f["label"])).alias("notices"),
     )

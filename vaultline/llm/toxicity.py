@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import uniform, written
+from vaultline.llm.common import packed, uniform, written
 
 #: Labelled documents that are learned from, on average; all if there are fewer.
 SAMPLE = 20_000
@@ -162,12 +162,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     Equal frequencies are told apart by the trees' own output, with a hundredth of the weight.
     Texts that are null or empty are scored like any other text without lexicon words.
     """
-    kept = [docs[c] for c in docs.columns if c != "score"]
     if model.trees is None:
-        return docs.select(*kept, F.lit(0.0).alias("score"))
-    found = _raw(docs.withColumn("measured", features(F.col("text"), model.lexicon)), model.trees)
-    if model.calibration is None:
-        return found.select(*(c for c in docs.columns if c != "score"), F.col("raw").alias("score"))
-    found = model.calibration.transform(found)
-    blended = 0.99 * F.col("frequency") + 0.01 * F.col("raw")
-    return found.select(*(c for c in docs.columns if c != "score"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), blended)).alias("score"))
+        return docs.select(packed(docs, "score"), F.lit(0.0).alias("score")).select("row.*", "score")
+    measured = docs.select(packed(docs, "score"), features(F.col("text"), model.lexicon).alias("measured"))
+    found, blended = _raw(measured, model.trees), F.col("raw")
+    if model.calibration is not None:
+        found, blended = model.calibration.transform(found), 0.99 * F.col("frequency") + 0.01 * F.col("raw")
+    return found.select("row.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), blended)).alias("score"))
