@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_repeats: fl
     if len(rows) > MAX_SOURCES:
         raise ValueError(f"a mix has at most {MAX_SOURCES} sources; group smaller ones first")
     weight = [float(weights[i % len(weights)]) for i in range(len(rows))]
-    most = [max_repeats * r.source_size for r in rows]
+    most = [float(max_repeats * r.source_size) for r in rows]
     left, open_, target = float(sum(r.source_size for r in rows)), {*range(len(rows))}, [0.0] * len(rows)
     while open_:
         share = left / (sum(weight[i] for i in open_) or 1.0)

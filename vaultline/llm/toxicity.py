@@ -28,6 +28,10 @@ SAMPLE = 20_000
 #: A lexicon entry stands in so many toxic documents at least, and so many times more often than in others.
 LEAST_TOXIC, LIFT = 4, 20.0
 LEXICON_SIZE = 5_000
+#: Common insults, which count as entries even where labels are few.
+INSULTS = (
+    "bastard clown disgusting dumb fool garbage idiot imbecile jerk loser moron pathetic scum stupid trash worthless".split()
+)
 #: Beginnings of words that count as entries beside whole words, which catches inflected forms.
 STEMS = (4, 5, 6)
 NEAR = 5
@@ -54,6 +58,8 @@ def entries(word: str) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Lexicon:
+    """Weights of entries: the logarithm of how much more often toxic documents hold them."""
+
     weight: dict[str, float]
 
     def of(self, word: str) -> float:
@@ -97,12 +103,14 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("t"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("c"),
     ), "lexicon")
+    known = dict.fromkeys(INSULTS, float(np.log(LIFT)))
     total = counts.where("entry = ''").first()
     if total is None:
-        return Lexicon({})
+        return Lexicon(known)
     lift = ((F.col("t") + 0.5) / (total.t + 1)) / ((F.col("c") + 0.5) / (total.c + 1))
     best = counts.where(f"entry != '' and t >= {LEAST_TOXIC}").withColumn("lift", lift).where(f"lift >= {LIFT}")
-    return Lexicon({r.entry: float(np.log(r.lift)) for r in best.orderBy(F.desc("lift"), "entry").limit(LEXICON_SIZE).collect()})
+    learned = best.orderBy(F.desc("lift"), "entry").limit(LEXICON_SIZE).collect()
+    return Lexicon(known | {r.entry: float(np.log(r.lift)) for r in learned})
 
 
 @dataclass(frozen=True)
@@ -148,7 +156,7 @@ def learn(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     fit, rest = measured.where("part < 0.8"), measured.where("part >= 0.8")
     if fit.select("label").distinct().count() < 2:
         return Model(lexicon, None, None)
-    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(
+    trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=seed).fit(
         fit.select("label", array_to_vector("measured").alias("features"))
     )
     if rest.select("label").distinct().count() < 2:
