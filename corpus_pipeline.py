@@ -55,7 +55,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Rows that share an id are taken equally often.
     """
     mix = written(mixing.mix_sources(docs, jobs.MIX_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")), "mix")
-    taken = docs.join(mix.where("copies > 0"), docs.doc_id.eqNullSafe(mix.doc_id))
+    # One row a document: a table that grows like the corpus is never broadcast.
+    taken = docs.join(mix.where("copies > 0").hint("merge"), docs.doc_id.eqNullSafe(mix.doc_id))
     return taken.select(*(docs[c] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
