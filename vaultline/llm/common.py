@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.session import scratch_dir
 
 
+#: Bytes of a batch that Spark hands to Python; whole texts can make long batches large.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the memory of Python workers independent of how long the texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 
@@ -15,6 +24,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     and has a known size, so that Spark itself decides whether a join may broadcast it.
     """
     spark, path = df.sparkSession, scratch_dir(df.sparkSession, purpose)
+    bound_batches(spark)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.common import packed, uniform
+from vaultline.llm.common import bound_batches, packed, uniform
 
 #: Documents a language is learned from, on average; all if it has fewer.
 SAMPLE = 1500
@@ -129,6 +129,7 @@ def learn(labelled: DataFrame, seed: int = 7) -> Model:
     A language with more than ``SAMPLE`` documents is learned from about that many, chosen by a
     hash of ``doc_id``. Counting is distributed; the driver gets the counts of a bounded sample.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
     known = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
     if len(known) > MAX_LANGUAGES:
