@@ -20,6 +20,8 @@ CASES = [
     (audits.running_balances, audits.RUNNING_BALANCES_SQL),
     (audits.reconcile_balances, audits.RECONCILE_BALANCES_SQL),
     (audits.audit_funds_rule, audits.AUDIT_FUNDS_RULE_SQL),
+    (audits.account_statements, audits.ACCOUNT_STATEMENTS_SQL),
+    (audits.reconcile_versions, audits.RECONCILE_VERSIONS_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ adds its offset to its own running sum. Both levels partition by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.money import MONEY, TOTAL
@@ -75,35 +75,37 @@ def running_balances(
     counterparty leg of the same transaction.
     """
     carried = [c for c in postings.columns if c not in ("account_id", "transaction_id", "leg", "delta")]
-    p = postings.join(opening, "account_id", "inner").withColumns(
-        {
-            "leg_order": F.when(F.col("leg") == "sender", 0).otherwise(1),
-            "bucket": F.floor(F.col("transaction_id") / F.lit(bucket_width)).cast("bigint"),
-        }
+    p = in_posting_order(postings, bucket_width).join(opening, "account_id", "inner")
+    return running_totals(p, POSTING_ORDER, moved=F.col("delta")).select(
+        "account_id", "transaction_id", "leg", "delta",
+        (F.col("opening") + F.col("moved")).cast(TOTAL).alias("balance_after"), *carried,
     )
-    bucket_totals = p.groupBy("account_id", "bucket").agg(
-        F.sum("delta").cast(TOTAL).alias("bucket_total")
-    )
-    earlier = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = bucket_totals.select(
-        "account_id",
-        "bucket",
-        F.coalesce(F.sum("bucket_total").over(earlier), F.lit(0)).cast(TOTAL).alias("before"),
+
+
+def in_posting_order(postings: DataFrame, bucket_width: int) -> DataFrame:
+    """Adds the columns by which :func:`running_totals` puts postings in order."""
+    return postings.withColumns({
+        "leg_order": F.when(F.col("leg") == "sender", 0).otherwise(1),
+        "bucket": F.floor(F.col("transaction_id") / F.lit(bucket_width)).cast("bigint"),
+    })
+
+
+def running_totals(rows: DataFrame, order: tuple[str, ...], **values: Column) -> DataFrame:
+    """``rows`` with the running total of each of ``values`` per ``account_id``.
+
+    Rows count in the order of their ``bucket``, and within it by ``order``. Only the totals
+    of buckets are ever sorted per account, so a busy account is spread over its buckets.
+    """
+    totals = rows.groupBy("account_id", "bucket").agg(*(F.sum(v).alias(n) for n, v in values.items()))
+    earlier = Window.partitionBy("account_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        "account_id", "bucket", *(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before") for n in values)
     )
-    within = Window.partitionBy("account_id", "bucket").orderBy(*POSTING_ORDER).rowsBetween(
+    within = Window.partitionBy("account_id", "bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return p.join(offsets, ["account_id", "bucket"], "inner").select(
-        "account_id",
-        "transaction_id",
-        "leg",
-        "delta",
-        (F.col("opening") + F.col("before") + F.sum("delta").over(within))
-        .cast(TOTAL)
-        .alias("balance_after"),
-        *carried,
+    return rows.join(before, ["account_id", "bucket"], "inner").select(
+        *rows.columns, *((F.col(f"{n}_before") + F.sum(v).over(within)).alias(n) for n, v in values.items())
     )
 
 

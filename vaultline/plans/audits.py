@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultline.operators import ledger, quality, staging
-from vaultline.operators.latest import opening_balances
+from vaultline.operators import ledger, quality, staging, statements
 from vaultline.plans.reporting import STAGING_CTES
 from vaultline.sources.tables import raw_tables
 
@@ -87,8 +86,16 @@ def replay_funds_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay(ra, rt)
 
 
-def opening(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return opening_balances(raw_tables(spark, tables_dir)[1])
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statement of every account, each opening with the previous one's closing balance."""
+    _, ra, rt = raw_tables(spark, tables_dir)
+    return statements.account_statements(ra, rt)
+
+
+def reconcile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded balance of every account beside the one its postings imply."""
+    _, ra, rt = raw_tables(spark, tables_dir)
+    return statements.reconcile_versions(ra, rt)
 
 
 def _with(select: str) -> str:
@@ -166,8 +173,7 @@ SELECT 'raw_transactions', rule, violations FROM (
 """
 
 _POSTINGS_CTE = """,
-t1 AS (SELECT DISTINCT transaction_id, account_id, txn_type, amount, related_account_id, status
-       FROM stg_transactions),
+t1 AS (SELECT * FROM stg_transactions),
 postings AS (
   SELECT transaction_id, 'sender' AS leg, account_id,
          CAST(CASE WHEN status = 'completed' AND txn_type = 'deposit' THEN amount
@@ -224,3 +230,42 @@ FROM expect
 WHERE (txn_type = 'transfer' AND (related_account_id IS NULL OR related_account_id = account_id))
    OR (txn_type <> 'transfer' AND related_account_id IS NOT NULL)"""
 )
+_MOVES_CTE = _POSTINGS_CTE.rstrip() + """,
+moves AS (
+  SELECT transaction_id, 0 AS leg, account_id, created_at,
+         CASE WHEN txn_type = 'deposit' THEN amount ELSE -amount END AS delta
+  FROM t1 WHERE status = 'completed' AND txn_type IN ('deposit', 'withdrawal', 'transfer') AND amount <> 0
+  UNION ALL
+  SELECT transaction_id, 1, related_account_id, created_at, amount
+  FROM t1 WHERE status = 'completed' AND txn_type = 'transfer' AND related_account_id IS NOT NULL AND amount <> 0)
+"""
+ACCOUNT_STATEMENTS_SQL = _with(
+    _MOVES_CTE
+    + """, months AS (
+  SELECT m.account_id, CAST(date_trunc('month', m.created_at) AS DATE) AS month, any_value(o.opening) AS opening,
+         coalesce(sum(delta) FILTER (WHERE delta > 0), 0) AS money_in,
+         coalesce(-sum(delta) FILTER (WHERE delta < 0), 0) AS money_out, count(*) AS postings
+  FROM moves m JOIN opening o ON m.account_id = o.account_id GROUP BY 1, 2),
+closed AS (
+  SELECT *, opening + sum(money_in - money_out) OVER (PARTITION BY account_id ORDER BY month) AS closing FROM months)
+SELECT account_id, month, CAST(closing - money_in + money_out AS DECIMAL(38,2)) AS opening_balance,
+       CAST(money_in AS DECIMAL(38,2)) AS money_in, CAST(money_out AS DECIMAL(38,2)) AS money_out,
+       CAST(closing AS DECIMAL(38,2)) AS closing_balance, postings FROM closed"""
+)
+RECONCILE_VERSIONS_SQL = _with(
+    _MOVES_CTE
+    + """, versions AS (
+  SELECT account_id, balance, row_number() OVER (PARTITION BY account_id ORDER BY src_partition, src_offset) - 1 AS version
+  FROM (SELECT DISTINCT CAST(id AS BIGINT) AS account_id, balance, src_partition, src_offset FROM raw_accounts)),
+posted AS (
+  SELECT m.account_id, transaction_id, o.opening + sum(delta) OVER w AS expected, row_number() OVER w AS version
+  FROM moves m JOIN opening o ON m.account_id = o.account_id
+  WINDOW w AS (PARTITION BY m.account_id ORDER BY transaction_id, leg, delta ROWS UNBOUNDED PRECEDING)),
+compared AS (
+  SELECT account_id, version, transaction_id, v.balance AS recorded_balance,
+         CASE WHEN version = 0 THEN v.balance ELSE p.expected END AS expected_balance
+  FROM versions v FULL JOIN posted p USING (account_id, version)),
+judged AS (SELECT *, coalesce(recorded_balance = expected_balance, false) AS matches FROM compared)
+SELECT *, NOT matches AND version = min(version) FILTER (WHERE NOT matches) OVER (PARTITION BY account_id)
+  AS first_divergence FROM judged"""
+)
