@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import cdc, merge
 from vaultline.session import scratch_dir
-from vaultline.sources import fs, landing
+from vaultline.sources import landing, state
 from vaultline.sources.changes import TOPIC_PREFIX
 from vaultline.sources.tables import raw_tables, read_table
 
+#: Parts that the persisted state of a table is split into.
+STATE_PARTS = 64
+
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "change_records")
@@ -94,19 +97,15 @@ def merge_table_changes(
 ) -> DataFrame:
     """Merge a batch of change records into the persisted state of ``table``.
 
-    Each merge writes a new numbered version of the state folder; the newest
-    committed version is the current one. Returns the present rows.
+    The state is split by a hash of the id, and only parts with changes are written anew.
+    Returns the present rows.
     """
-    started = [
-        int(d.split("=", 1)[1]) for d in fs.child_dirs(spark, state_dir) if d.startswith("v=")
-    ]
-    versions = [v for v in started if fs.committed(spark, f"{state_dir}/v={v}")]
-    current = max(versions, default=None)
-    state = spark.read.parquet(f"{state_dir}/v={current}") if current is not None else None
-    new_state = merge.merge_changes(state, cdc.latest_changes(changes, table), table)
-    nxt = max(started, default=0) + 1  # never that of a merge that stopped half-way
-    new_state.write.mode("errorifexists").parquet(f"{state_dir}/v={nxt}")
-    return merge.present_rows(spark.read.parquet(f"{state_dir}/v={nxt}"), table)
+    part = F.pmod(F.xxhash64("key"), F.lit(STATE_PARTS)).cast("int")
+    newest = cdc.latest_changes(changes, table).drop("id").withColumn("part", part)
+    state.update_state(
+        state_dir, newest, lambda old, new: merge.merge_changes(old, new, table).withColumn("part", part)
+    )
+    return merge.present_rows(state.read_state(spark, state_dir, newest.schema), table)
 
 
 def merge_customer_changes(
