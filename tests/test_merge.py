@@ -10,7 +10,7 @@ from vaultline.plans import changes
 def test_merge_any_split_same_state(spark, tables_dir):
     recs = changes.records(spark, tables_dir)
     for table in ("customers", "accounts"):
-        latest = cdc.latest_changes(recs, table)
+        latest = cdc.keyed_changes(recs, table)
         whole = merge.merge_changes(None, latest, table)
         first = latest.filter("offset % 2 = 0")
         second = latest.filter("offset % 2 = 1")

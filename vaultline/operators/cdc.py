@@ -243,9 +243,9 @@ def delete_impact(records: DataFrame) -> DataFrame:
     )
 
 
-def latest_changes(records: DataFrame, table: str) -> DataFrame:
-    """Per id, the newest change of one table by (source lsn, partition, offset),
-    deletes included: ``id, lsn, partition, offset, deleted`` plus the typed image."""
+def keyed_changes(records: DataFrame, table: str) -> DataFrame:
+    """Every change of one table, deletes included, with its id as ``key``, what orders it
+    (``lsn, partition, offset``), ``deleted``, ``changed_at`` and the typed image."""
     env = with_envelope(route_changes(records, (table,)))
     raw_image = body("after", "variant")
     as_map = F.try_variant_get(raw_image, "$", E.IMAGE_MAP_TYPE)
@@ -271,6 +271,7 @@ def latest_changes(records: DataFrame, table: str) -> DataFrame:
         "offset",
         is_delete.alias("deleted"),
         image.isNotNull().alias("has_image"),
+        F.timestamp_millis(body("source.ts_ms", "bigint")).alias("changed_at"),
         *typed,
     )
     # A generator keeps the filter from being pushed below the parse, as in ``images``.

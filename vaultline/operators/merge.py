@@ -20,7 +20,7 @@ ORDER_COLUMNS = ("lsn", "partition", "offset")
 
 def merge_changes(state: DataFrame | None, changes: DataFrame, table: str) -> DataFrame:
     """New state from the previous state (or None) and a batch of changes from
-    :func:`vaultline.operators.cdc.latest_changes`."""
+    :func:`vaultline.operators.cdc.keyed_changes`."""
     image = [name for name, _ in IMAGE_COLUMNS[table] if name != "id"]
     cols = ["key", *ORDER_COLUMNS, "deleted", *image]
     both = changes.select(*cols) if state is None else state.select(*cols).unionByName(

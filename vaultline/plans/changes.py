@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators import cdc, merge
-from vaultline.session import scratch_dir
+from vaultline.operators import cdc, history, merge
+from vaultline.session import cut_lineage, scratch_dir
 from vaultline.sources import landing, state
 from vaultline.sources.changes import TOPIC_PREFIX
 from vaultline.sources.tables import raw_tables, read_table
@@ -101,7 +101,7 @@ def merge_table_changes(
     Returns the present rows.
     """
     part = F.pmod(F.xxhash64("key"), F.lit(STATE_PARTS)).cast("int")
-    newest = cdc.latest_changes(changes, table).drop("id").withColumn("part", part)
+    newest = cdc.keyed_changes(changes, table).drop("id", "changed_at").withColumn("part", part)
     state.update_state(
         state_dir, newest, lambda old, new: merge.merge_changes(old, new, table).withColumn("part", part)
     )
@@ -206,3 +206,23 @@ def snapshot_source(
         snap = snapshot_changes(rows, table)
         out = snap if out is None else out.unionByName(snap)
     return out
+
+
+def add_to_history(changes: DataFrame, history_dir: str) -> DataFrame:
+    """Bring the persisted history of accounts up to date with change records; returns its versions.
+
+    Records may come in any order and more than once. Late ones split the versions around them.
+    """
+    spark, part = changes.sparkSession, F.pmod(F.xxhash64("key"), F.lit(STATE_PARTS)).cast("int")
+    new = cdc.keyed_changes(changes, "accounts").drop("id").withColumns({
+        "version": F.lit(None).cast("bigint"), "valid_to": F.lit(None).cast("timestamp"), "part": part,
+    })
+    state.update_state(history_dir, new, lambda old, new: history.with_validity(
+        cut_lineage(old.unionByName(new).dropDuplicates(["partition", "offset"]))
+    ))
+    return history.versions(state.read_state(spark, history_dir, new.schema))
+
+
+def account_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Every version of every account with its time span, after adding the change records."""
+    return add_to_history(records(spark, tables_dir), history_dir or scratch_dir(spark, "account-history"))
