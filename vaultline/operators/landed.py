@@ -142,10 +142,9 @@ def unloaded_files(candidates: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def conversions(rows: DataFrame, table: str) -> DataFrame:
     """Adds one struct column ``c_<column>`` per source column with its conversion."""
-    return rows.select(
-        "*",
-        *[fn(F.col(col).cast("string")).alias(f"c_{col}") for col, fn in CONVERSIONS[table].items()],
-    )
+    converted = (fn(F.col(col).cast("string")).alias(f"c_{col}") for col, fn in CONVERSIONS[table].items())
+    # A generator keeps later steps from repeating a conversion for each use of its result.
+    return rows.select("*", F.inline(F.array(F.struct(*converted))))
 
 
 def first_failure(table: str, missing: Column | None = None) -> tuple[Column, Column]:
@@ -177,7 +176,10 @@ def failures(table: str) -> Column:
 
 
 def conform_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Every landed row of a table: typed columns, ``valid``, the first ``reason`` and all ``failures``."""
+    """Every landed row of a table: typed columns, ``valid``, the first ``reason`` and all ``failures``.
+
+    The position of its change, ``src_partition`` and ``src_offset``, is kept if known.
+    """
     conv = conversions(rows, table)
     _, reason = first_failure(table)
     return conv.select(
@@ -187,6 +189,7 @@ def conform_rows(rows: DataFrame, table: str) -> DataFrame:
         reason.isNull().alias("valid"),
         reason.alias("reason"),
         failures(table).alias("failures"),
+        *(c for c in ("src_partition", "src_offset") if c in rows.columns),
     )
 
 

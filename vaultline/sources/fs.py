@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def url(spark: SparkSession, path: str) -> str:
+    """The full address of ``path``, with its file system."""
+    p, fs = _fs(spark, path)
+    return fs.makeQualified(p).toUri().toString().rstrip("/")
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _fs(spark, path)

@@ -10,6 +10,8 @@ bucket directly (:mod:`vaultline.sources.changes`).
 from __future__ import annotations
 
 import hashlib
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,13 +154,16 @@ def stream_txn_status(
 def listing_log(spark: SparkSession, tables_dir: str) -> str:
     """The bucket listing as a folder of files in ``last_modified`` order."""
     path = scratch_dir(spark, "listing-log") + "/objects"
-    listing = read_table(spark, tables_dir, "landed_files")
-    listing.repartitionByRange(log_files(listing), "last_modified", "object_key").sortWithinPartitions(
-        "last_modified", "object_key"
-    ).write.parquet(path)
+    add_to_listing(read_table(spark, tables_dir, "landed_files"), path)
     return path
 
 
+def add_to_listing(objects: DataFrame, path: str) -> None:
+    objects.repartitionByRange(log_files(objects), "last_modified", "object_key").sortWithinPartitions(
+        "last_modified", "object_key"
+    ).write.mode("append").parquet(path)
+
+
 def load_batch(contents: dict[str, DataFrame], warehouse: str, reports: str, stream_id: str):
     """foreachBatch function: load a trigger's newly listed objects.
 
@@ -216,3 +221,32 @@ def stream_landed_to_raw(
     at = checkpoint or f"{work}/checkpoint"
     start_scheduled_load(spark, listing_log(spark, tables_dir), landed_tables(spark, tables_dir), target, at).awaitTermination()
     return scheduled_outcomes(spark, at)
+
+
+#: Objects listed from here on appear only after the stop in :func:`resume_load_after_stop`.
+LISTED_LATER = "2026-03-28"
+
+
+def resume_load_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stop a scheduled load once it has loaded something, list more objects, and start it again.
+
+    Returns the file and position of every row that both runs appended to the raw tables.
+    """
+    work = work_dir or scratch_dir(spark, "load-resume")
+    listing, warehouse, checkpoint = f"{work}/listing", f"{work}/warehouse", f"{work}/checkpoint"
+    objects, contents = read_table(spark, tables_dir, "landed_files"), landed_tables(spark, tables_dir)
+    early = F.col("last_modified") < F.lit(LISTED_LATER).cast("timestamp")
+    W.create_tables(spark, warehouse, seed_manifest=read_table(spark, tables_dir, "loaded_objects"))
+
+    add_to_listing(objects.filter(early), listing)
+    first = start_scheduled_load(spark, listing, contents, warehouse, checkpoint)
+    while first.isActive and W.manifest(spark, warehouse).filter("load_id IS NOT NULL").isEmpty():
+        time.sleep(0.2)
+    first.stop()
+
+    add_to_listing(objects.filter(~early), listing)
+    start_scheduled_load(spark, listing, contents, warehouse, checkpoint).awaitTermination()
+    return reduce(DataFrame.unionByName, (
+        W.raw_rows(spark, warehouse, table).select(F.lit(table).alias("table_name"), "object_key", "row_index")
+        for table in landed.TABLES
+    ))
