@@ -17,9 +17,15 @@ from vaultline.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language."""
-    found = language.identify(docs.select(packed(docs).alias("doc"), "text"), jobs.learn_languages(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
+    """Drop documents without a letter, which are in no language.
+
+    Only these have score 0 once a language is learned. Without one, the letters alone decide.
+    """
+    model = jobs.learn_languages(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify(docs.select(packed(docs).alias("doc"), "text"), model)
+    return found.where("score > 0").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

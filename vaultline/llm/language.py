@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.common import bound_batches, packed, uniform
@@ -46,6 +46,16 @@ def _has_letter(text: bytes) -> bool:
     return bool(re.search(rb"[A-Za-z]", text)) or any(c.isalpha() for c in text.decode("utf-8", "ignore"))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([t is not None and _has_letter(t) for t in texts], dtype=bool)
+
+    return found(text.cast("binary"))
+
+
 def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Sequences of four bytes for each language, counted within a batch."""
     for frame in frames:
