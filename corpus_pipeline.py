@@ -2,6 +2,9 @@
 
 Each stage takes the documents that its predecessor kept and decides on all of them. Its result
 is written as Parquet and read again, so a lost executor never repeats earlier stages.
+
+Ids may be missing or repeated. The first stage therefore numbers the rows in a column ``ROW``, by
+which later stages tell them apart; the last one drops it.
 """
 
 from __future__ import annotations
@@ -15,6 +18,13 @@ from vaultline.llm import decontamination, jobs, language, mixing, simhash, toxi
 from vaultline.llm.common import packed, written
 from vaultline.sources.tables import read_table
 
+ROW = "corpus_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with the stored numbers of their rows, new ones if they bring none."""
+    return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, which are in no language.
@@ -23,9 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     model = jobs.learn_languages(docs)
     if not model.languages:
-        return docs.where(language.has_letter(F.col("text")))
-    found = language.identify(docs.select(packed(docs).alias("doc"), "text"), model)
-    return found.where("score > 0").select("doc.*")
+        kept = docs.where(language.has_letter(F.col("text")))
+    else:
+        found = language.identify(docs.select(packed(docs).alias("doc"), "text"), model)
+        kept = found.where("score > 0").select("doc.*")
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,19 +47,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep the document with the smallest id of each group of near copies, and of equal ids the first row.
 
-    Rows that repeat both id and text are kept once.
+    A document without an id is kept only if its whole group has none.
     """
-    groups = written(simhash.near_duplicates(docs, jobs.SHINGLE, jobs.MAX_BITS), "groups")
-    copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    repeated = written(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    copies = written(copies, "copies")
-    kept = docs.join(copies, docs.doc_id.eqNullSafe(copies.doc_id), "left_anti")
-    same = kept.doc_id.eqNullSafe(repeated.doc_id)
-    return kept.join(repeated, same, "left_anti").union(
-        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+    rows = numbered(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = simhash.near_duplicates(rows.select(name.alias("doc_id"), "text"), jobs.SHINGLE, jobs.MAX_BITS)
+    row, first = F.col("doc_id")[ROW], F.col("component_id")[ROW]
+    copies = written(groups.where(row != first).select(row.alias(ROW)), "copies")
+    return rows.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +65,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The final mix: every document as often as its source's weight asks, numbered by ``copy``.
-
-    Rows that share an id are taken equally often.
-    """
-    mix = written(mixing.mix_sources(docs, jobs.MIX_WEIGHTS).groupBy("doc_id").agg(F.max("copies").alias("copies")), "mix")
+    """The final mix: every document as often as its source's weight asks, numbered by ``copy``."""
+    rows = numbered(docs)
+    mix = written(mixing.mix_sources(rows, jobs.MIX_WEIGHTS, key=ROW).where("copies > 0").select(ROW, "copies"), "mix")
     # One row a document: a table that grows like the corpus is never broadcast.
-    taken = docs.join(mix.where("copies > 0").hint("merge"), docs.doc_id.eqNullSafe(mix.doc_id))
-    return taken.select(*(docs[c] for c in docs.columns if c != "copy"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    taken = rows.join(mix.hint("merge"), rows[ROW] == mix[ROW])
+    columns = (rows[c] for c in docs.columns if c not in ("copy", ROW))
+    return taken.select(*columns, F.explode(F.sequence(F.lit(1), mix.copies)).alias("copy"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

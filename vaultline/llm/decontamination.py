@@ -107,6 +107,11 @@ def _agreeing_windows(pairs: DataFrame) -> DataFrame:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, with all their columns."""
-    hit = written(find_passages(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit.doc_id), "left_anti")
+    """The rows of ``docs`` that hold no benchmark passage, with all their columns.
+
+    Texts are told apart by their digest, so missing and repeated ids do no harm.
+    """
+    digest = F.sha1(docs.text.cast("binary"))
+    found = find_passages(docs.select(digest.alias("doc_id"), "text"), benchmark)
+    hit = written(found.select(F.col("doc_id").alias("digest")).distinct(), "contaminated")
+    return docs.join(hit, digest == hit.digest, "left_anti")

@@ -85,7 +85,7 @@ def _pair(state: Column, unit: Column, seed: int) -> Column:
 
 def _unit(u: Column, p: Column) -> Column:
     return F.struct(
-        u["size"].alias("size"), u["draw"].alias("draw"), u["doc_id"].alias("doc_id"),
+        u["size"].alias("size"), u["draw"].alias("draw"), u["doc_id"].alias("doc_id"), u["row"].alias("row"),
         u["whole"].alias("whole"), p.alias("p"),
     )
 
@@ -95,7 +95,7 @@ def _level(units: DataFrame, buckets: DataFrame, seed: int) -> DataFrame:
     dealt = units.join(F.broadcast(buckets), units.source.eqNullSafe(buckets.s)).drop("s")
     bucket = F.floor(uniform(F.lit(seed), F.col("draw")) * F.col("buckets"))
     grouped = dealt.groupBy("source", bucket.alias("bucket")).agg(
-        F.sort_array(F.collect_list(F.struct("size", "draw", "doc_id", "whole", "p")), asc=False).alias("units")
+        F.sort_array(F.collect_list(F.struct("size", "draw", "doc_id", "row", "whole", "p")), asc=False).alias("units")
     )
     first = F.struct(F.filter("units", lambda u: F.lit(False)).alias("done"), F.col("units")[0].alias("open"))
     folded = F.aggregate(
@@ -105,7 +105,7 @@ def _level(units: DataFrame, buckets: DataFrame, seed: int) -> DataFrame:
     return grouped.select("source", folded.alias("f")).select("source", "f.done", "f.open")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int = 3, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int = 3, seed: int = 7, key: str | None = None) -> DataFrame:
     """How often each row of ``docs(doc_id, source, text)`` occurs in the mix.
 
     Returns ``doc_id, source, size, source_size, target, copies, taken``: one row for each
@@ -113,14 +113,16 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int =
     depends on ids, sizes and ``seed`` only, so reruns agree. Null sources are a source
     of their own. Documents without words are taken as often as their source's whole part. Rows
     that repeat, ids included, are rounded one by one. An empty table gives an empty result.
-    Rows of one id share a bucket, so ids should be mostly distinct.
+    Rows of one id share a bucket, so ids should be mostly distinct. ``key`` names a column of
+    stored row numbers that the result is to carry, for finding the rows again.
     """
-    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), row.alias("row")), "sizes")
     targets = source_targets(sizes, weights, max_repeats).select(F.col("source").alias("s"), "source_size", "n", "target")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rate = F.broadcast(targets.select("s", copies.alias("rate")))
     units = sizes.join(rate, sizes.source.eqNullSafe(rate.s)).select(
-        "source", "doc_id", "size", F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+        "source", "doc_id", "row", "size", F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("p"),
     )
     settled = [units.where("size = 0 or p = 0").withColumn("p", F.lit(0.0))]
@@ -135,11 +137,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int =
             break
         counts, level = buckets.select("s", F.col("buckets").alias("n")), level + 1
     settled.append(units.withColumn("p", (F.col("p") >= 0.5).cast("double")))
-    names = ["doc_id", "source", "size", "whole", "p"]
+    names = ["doc_id", "row", "source", "size", "whole", "p"]
     every = reduce(DataFrame.union, (part.select(*names) for part in settled))
     taken = F.broadcast(targets)
     return every.join(taken, every.source.eqNullSafe(taken.s)).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.col("p")).cast("int").alias("copies"),
         ((F.col("whole") + F.col("p")).cast("long") * F.col("size")).alias("taken"),
+        *([F.col("row").alias(key)] if key else []),
     )
