@@ -113,18 +113,26 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
 
     Of pages with equal payloads of at least ``least_bytes``, that with the smallest id is stored and the
     others revisit it. A null ``html`` is an empty payload, a null ``url`` is left out. Record ids are
-    ``urn:page:<page_id>:<payload digest>``; a null id is empty and never revisited. Rows that
-    repeat id and payload have one record id.
+    ``urn:page:<page_id>:<payload digest>:<row>`` with a number for each row, so rows that repeat id and
+    payload are stored each. A null id is empty and never revisited.
     """
+    # Stored, so that a row has the same number wherever it is named.
+    rows = written(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("row")), "pages")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    held = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1"))
-    shared = held.where(F.length("payload") >= least_bytes).groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    held = rows.select("page_id", "url", "row", payload.alias("payload"), F.sha1(payload).alias("sha1"))
+    named = F.when(F.col("page_id").isNotNull(), F.struct("page_id", "row"))
+    shared = held.where(F.length("payload") >= least_bytes).groupBy("sha1").agg(F.min(named).alias("first"), F.count("*").alias("n"))
     # Only payloads that several pages have; a short table, or else the join shuffles and splits frequent ones.
     shared = written(shared.where("n > 1 and first is not null").select("sha1", "first"), "shared-payloads")
+
+    def record_id(page_id: Column, row: Column) -> Column:
+        return F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(":"), "sha1", F.lit(":"), row)
+
+    again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first.page_id"))
     marked = held.join(shared, "sha1", "left").select(
-        F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(":"), "sha1").alias("record_id"),
-        "url", "sha1", F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.concat(F.lit("urn:page:"), "first", F.lit(":"), "sha1")).alias("refers_to"),
-        F.when(F.col("first").isNull() | F.col("page_id").eqNullSafe(F.col("first")), F.col("payload")).alias("payload"),
+        record_id(F.col("page_id"), F.col("row")).alias("record_id"), "url", "sha1",
+        F.when(again, record_id(F.col("first.page_id"), F.col("first.row"))).alias("refers_to"),
+        F.when(~again, F.col("payload")).alias("payload"),
     )
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
