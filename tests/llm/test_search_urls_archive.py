@@ -30,6 +30,16 @@ def test_search_equals_scoring_every_row(spark, monkeypatch):
     assert found == {q[0]: plain_top(rows, q, 10) for q in rows if q[0] % 100 == 0}
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [int(x) for x in rng.integers(-300, 300, 4)]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    other = (0, [7, -7, 7, -7])
+    queries = spark.createDataFrame([rows[0], rows[0], rows[0], rows[1], other], "vec_id long, vector array<long>")
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in topk.top_k(frame, queries, 10).collect())
+    assert got == sorted((q[0], n, *hit) for q in (rows[0], rows[1], other) for n, hit in enumerate(plain_top(rows, q, 10), 1))
+
+
 def test_blocks_are_pruned_without_loss():
     rng = np.random.default_rng(2)
     rows = rng.integers(-50, 50, (3000, 4)) + np.repeat(rng.integers(-900, 900, (12, 4)), 250, 0)
@@ -104,6 +114,17 @@ def test_archive_round_trip(spark, workdir):
     assert parts.where("type = 'continuation'").count() >= 5
 
 
+def test_repeated_pages_are_stored_each(spark, workdir):
+    long, other = "ab" * warc.SEGMENT_BYTES, "cd" * warc.SEGMENT_BYTES
+    pages = [(1, "u", long), (1, "u", long), (1, "v", long), (2, "u", long), (2, "u", long), (None, "u", other), (None, "u", other)]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{workdir}/warc")
+    got = warc.read_archive(spark, f"{workdir}/warc").collect()
+    stored = {r.record_id: bytes(r.payload).decode() for r in got if r.type == "response"}
+    assert len({r.record_id for r in got}) == len(got) == len(pages)
+    assert sorted(stored.values()) == [long] * 3 + [other] * 2
+    assert [stored[r.refers_to] for r in got if r.type == "revisit"] == [long] * 2
+
+
 def test_payloads_below_the_limit_are_stored_each(spark, workdir):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id long, url string, html string")
     warc.write_archive(pages, f"{workdir}/warc", least_bytes=3)

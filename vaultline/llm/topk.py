@@ -78,25 +78,27 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``queries`` has the same columns; vectors are arrays of long. Returns ``query_id, rank, vec_id,
     score``, with ranks from 1 and ties to the smaller ``vec_id``. A query never finds rows of its own
     id. Null ids and vectors take no part, and vectors only meet queries of their length. Repeated
-    rows are found each. Queries without candidates have no row.
+    rows are found each, but a repeated query is answered once; queries that share an id and differ in
+    their vectors are ranked each. Queries without candidates have no row.
     """
     usable = "vec_id is not null and vector is not null and size(vector) > 0"
     vectors = written(vectors.select("vec_id", "vector").where(usable), "vectors")
-    queries = written(queries.select("vec_id", "vector").where(usable), "queries")
+    queries = queries.select("vec_id", "vector", F.xxhash64("vector").alias("digest")).where(usable)
+    queries = written(queries.distinct(), "queries")
     ranges = -(-vectors.count() // RANGE_ROWS) or 1
     passes = -(-(queries.agg(F.sum(F.size("vector"))).first()[0] or 0) // PASS_VALUES) or 1
     dealt = vectors.repartition(max(ranges, vectors.sparkSession.sparkContext.defaultParallelism))
     found = [
         _search(dealt, queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == p).toPandas(), k) for p in range(passes)
     ]
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "digest").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _search(dealt: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
     by_length = {
-        n: (own.vec_id.to_numpy(), np.stack(own.vector.to_list())) for n, own in queries.groupby(queries.vector.map(len))
+        n: (own.vec_id.to_numpy(), own.digest.to_numpy(), np.stack(own.vector.to_list())) for n, own in queries.groupby(queries.vector.map(len))
     }
     shared = dealt.sparkSession.sparkContext.broadcast(by_length)
 
@@ -107,10 +109,11 @@ def _search(dealt: DataFrame, queries: pd.DataFrame, k: int) -> DataFrame:
                 if len(vector) in shared.value:
                     held.setdefault(len(vector), []).append((vec_id, vector))
         for n, rows in held.items():
-            query_ids, wanted = shared.value[n]
+            query_ids, digests, wanted = shared.value[n]
             ids, vectors = np.array([i for i, _ in rows], np.int64), np.stack([v for _, v in rows])
             found, scores = search_range(ids, vectors, query_ids, wanted, k)
             real = scores != NO_SCORE
-            yield pd.DataFrame({"query_id": np.repeat(query_ids, real.sum(1)), "vec_id": found[real], "score": scores[real]})
+            asked = {"query_id": np.repeat(query_ids, real.sum(1)), "digest": np.repeat(digests, real.sum(1))}
+            yield pd.DataFrame({**asked, "vec_id": found[real], "score": scores[real]})
 
-    return dealt.mapInPandas(search, "query_id long, vec_id long, score long")
+    return dealt.mapInPandas(search, "query_id long, digest long, vec_id long, score long")
