@@ -54,6 +54,20 @@ def test_excess_over_the_bound_is_shared_again(spark):
     assert got == {"a": 30.0, "b": 300.0, "c": 670.0}
 
 
+def test_rows_without_an_id_are_dealt_over_all_buckets(spark, monkeypatch):
+    largest, level = [], mixing._level
+
+    def watched(units, buckets, seed):
+        folded = level(units, buckets, seed)
+        largest.append(max(len(r.done) for r in folded.select("done").collect()))
+        return folded
+
+    monkeypatch.setattr(mixing, "_level", watched)
+    docs = spark.createDataFrame([(None, "a" if i % 4 else "b", "one two") for i in range(2000)], SCHEMA)
+    assert mixing.mix_sources(docs, (1.0, 1.0)).count() == 2000
+    assert max(largest) < 3 * mixing.BUCKET
+
+
 def test_odd_rows(spark):
     assert mixing.mix_sources(spark.createDataFrame([], SCHEMA), (1.0,)).count() == 0
     odd = [(1, None, None), (1, None, None), (None, "a", ""), (2, "a", "x"), (2, "a", "x"), (3, "b", "y " * 30_000)]

@@ -113,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int =
     depends on ids, sizes and ``seed`` only, so reruns agree. Null sources are a source
     of their own. Documents without words are taken as often as their source's whole part. Rows
     that repeat, ids included, are rounded one by one. An empty table gives an empty result.
-    Rows of one id share a bucket, so ids should be mostly distinct. ``key`` names a column of
+    Rows that share an id are dealt out by their number in the table. ``key`` names a column of
     stored row numbers that the result is to carry, for finding the rows again.
     """
     row = F.col(key) if key else F.monotonically_increasing_id()
@@ -121,8 +121,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int =
     targets = source_targets(sizes, weights, max_repeats).select(F.col("source").alias("s"), "source_size", "n", "target")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     rate = F.broadcast(targets.select("s", copies.alias("rate")))
-    units = sizes.join(rate, sizes.source.eqNullSafe(rate.s)).select(
-        "source", "doc_id", "row", "size", F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+    often = sizes.groupBy(F.col("doc_id").alias("again")).count().where("count > 1")
+    often = written(often.select("again", F.lit(True).alias("often")), "repeated-ids")
+    dealt = sizes.join(rate, sizes.source.eqNullSafe(rate.s)).join(often, sizes.doc_id.eqNullSafe(often.again), "left")
+    # A null adds nothing to the hash: the draw of an id that occurs once depends on the id alone.
+    units = dealt.select(
+        "source", "doc_id", "row", "size", F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("often"), F.col("row"))).alias("draw"),
         F.floor("rate").alias("whole"), (F.col("rate") - F.floor("rate")).alias("p"),
     )
     settled = [units.where("size = 0 or p = 0").withColumn("p", F.lit(0.0))]
