@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import decontamination, language, licenses, mixing, simhash, topk, toxicity, urls, warc
+from vaultline.llm import decontamination, exact, language, licenses, mixing, simhash, topk, toxicity, urls, warc, whitening
 from vaultline.session import scratch_dir
 from vaultline.sources.tables import read_table
 
@@ -13,6 +13,8 @@ SHINGLE, MAX_BITS = 3, 3
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
 #: Components of embeddings are rounded down to this part of one; neighbours listed for a query.
 VECTOR_SCALE, NEIGHBOURS = 1024, 10
+#: For whitening, components of embeddings become whole parts of one, moved up; components that are kept.
+WHITENING_SCALE, WHITENING_SHIFT, WHITENED = 64, 1_000_000, 16
 URL_RULES = (
     ("allow", "org", "/"),
     ("block", "example.org", "/es/"),
@@ -120,3 +122,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return held.where("type = 'response'").select(*columns, F.lit(None).cast("long").alias("refers_to")).union(
         again.select(*columns, F.col("stored_id"))
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, with what they explain of the variance."""
+    whole = topk.quantise(F.col("embedding"), WHITENING_SCALE)
+    rows = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform(whole, lambda x: x + WHITENING_SHIFT).alias("vector")
+    )
+    return whitening.whiten(rows, WHITENED).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def distinct_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which row stands for the text of every document, after adding them all to a new digest index."""
+    found = exact.deduplicate(read_table(spark, tables_dir, "documents"), scratch_dir(spark, "digest-index"), "documents")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
