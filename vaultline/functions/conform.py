@@ -31,7 +31,7 @@ def _result(value: Column, reason: Column) -> Column:
     )
 
 
-def _number(text: Column) -> Column:
+def exact_number(text: Column) -> Column:
     """The number as a wide decimal. Of longer fractions the last kept digit only tells
     whether anything but zeros follows, which is all that rounding and truncating need."""
     kept = F.regexp_extract(text, r"^\s*[+-]?\d*\.\d{17}(?=\d+\s*$)", 0)
@@ -40,13 +40,21 @@ def _number(text: Column) -> Column:
     return exact.try_cast(WIDE_DECIMAL)
 
 
+def number_text(value: Column) -> Column:
+    """A binary floating-point number as the shortest decimal text that stands for it."""
+    short = F.format_string("%.14e", value.cast("double"))
+    text = F.when(short.try_cast("double") == value.cast("double"), short).otherwise(value.cast("string"))
+    plain = F.regexp_replace(text.try_cast(WIDE_DECIMAL).cast("string"), r"\.?0+$", "")
+    return F.coalesce(plain, value.cast("string"))
+
+
 def _is_nan(text: Column) -> Column:
     return F.lower(F.trim(text)) == "nan"
 
 
 def conform_id(text: Column, nullable: bool = False) -> Column:
     """Non-negative 64-bit id; with ``nullable``, NULL and NaN give a valid NULL."""
-    number = _number(text)
+    number = exact_number(text)
     value = number.try_cast("bigint")
     missing = text.isNull() | _is_nan(text)
     rest = (
@@ -61,7 +69,7 @@ def conform_id(text: Column, nullable: bool = False) -> Column:
 
 def conform_money(text: Column, positive: bool = False) -> Column:
     """Exact DECIMAL(18,2) rounded half to even; ``positive`` also requires > 0."""
-    number = _number(text)
+    number = exact_number(text)
     value = F.bround(number, 2).try_cast(MONEY)
     reason = (
         F.when(text.isNull(), F.lit("missing amount"))

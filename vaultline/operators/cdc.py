@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.functions import envelopes as E
+from vaultline.functions.conform import conform_money, exact_number
 from vaultline.functions.money import MONEY
 from vaultline.functions.times import iso_instant
 
@@ -174,18 +175,14 @@ def next_offsets(records: DataFrame) -> DataFrame:
 
 def repair_amounts(records: DataFrame) -> DataFrame:
     """Transaction amounts as exact decimals, whether numbers, numeric text or
-    base64 two's-complement text at scale 2; anything else gives NULL."""
+    base64 two's-complement text at scale 2; anything else gives NULL.
+
+    Numbers with more than two decimals are rounded half to even, as loads do.
+    """
     img = images(records, ("transactions",))
     text = E.image_get(F.col("image"), "amount", "string")
-    wide = text.try_cast("decimal(38,18)")
-    exact = F.when(wide == wide.try_cast(MONEY), wide.try_cast(MONEY))
-    decoded = E.decode_base64_decimal(text, 2)
-    return img.select(
-        "partition",
-        "offset",
-        E.image_get(F.col("image"), "id", "bigint").alias("id"),
-        F.when(wide.isNotNull(), exact).otherwise(decoded).alias("amount"),
-    )
+    amount = F.when(exact_number(text).isNotNull(), conform_money(text)["value"]).otherwise(E.decode_base64_decimal(text, 2))
+    return img.select("partition", "offset", E.image_get(F.col("image"), "id", "bigint").alias("id"), amount.alias("amount"))
 
 
 def dedupe_change_records(records: DataFrame) -> DataFrame:

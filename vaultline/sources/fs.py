@@ -34,3 +34,18 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write job into ``path`` committed (``_SUCCESS`` exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, making the folder of its new place."""
+    p, fs = _fs(spark, source)
+    new, _ = _fs(spark, target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(p, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Remove one file; nothing happens if it is gone already."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, False)
