@@ -95,6 +95,11 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     )
 
 
+def has_image() -> Column:
+    """Whether the envelope's after-image is an object with fields."""
+    return F.coalesce(F.size(F.try_variant_get(body("after", "variant"), "$", E.IMAGE_MAP_TYPE)) > 0, F.lit(False))
+
+
 def images(records: DataFrame, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """Records that carry an after-image, with ``table_name, env, image, op``."""
     env = with_envelope(route_changes(records, tables))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators import cdc, history, merge
+from vaultline.operators import balances, cdc, history, merge
 from vaultline.session import cut_lineage, scratch_dir
 from vaultline.sources import landing, state
 from vaultline.sources.changes import TOPIC_PREFIX
@@ -226,3 +226,8 @@ def add_to_history(changes: DataFrame, history_dir: str) -> DataFrame:
 def account_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
     """Every version of every account with its time span, after adding the change records."""
     return add_to_history(records(spark, tables_dir), history_dir or scratch_dir(spark, "account-history"))
+
+
+def daily_balance_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts and total balance at the close of every day, per account type and currency."""
+    return balances.daily_balance_totals(cdc.keyed_changes(records(spark, tables_dir), "accounts"))

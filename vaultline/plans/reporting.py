@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.operators import marts, staging
+from vaultline.operators import flows, marts, staging
 from vaultline.sources.tables import raw_tables
 
 
@@ -264,6 +264,12 @@ def customer_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.customer_summary_latest(*raw_tables(spark, tables_dir))
 
 
+def transfer_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed transfers between each pair of customers, and what flowed back."""
+    _, accounts, transactions = raw_tables(spark, tables_dir)
+    return flows.transfer_flows(accounts, transactions)
+
+
 LATEST_CTES = """
 latest_accounts AS (
   SELECT CAST(id AS BIGINT) AS account_id, CAST(customer_id AS BIGINT) AS customer_id,
@@ -308,3 +314,12 @@ SELECT a.customer_id, c.first_name || ' ' || c.last_name AS customer_name, a.acc
 FROM latest_accounts a JOIN latest_customers c ON a.customer_id = c.customer_id
 LEFT JOIN sent s ON a.account_id = s.account_id"""
 )
+TRANSFER_FLOWS_SQL = "WITH " + STAGING_CTES + "," + LATEST_CTES + """, moved AS (
+  SELECT s.customer_id AS from_customer_id, r.customer_id AS to_customer_id, count(*) AS transfers, sum(t.amount) AS amount
+  FROM stg_transactions t LEFT JOIN latest_accounts s ON t.account_id = s.account_id
+       LEFT JOIN latest_accounts r ON t.related_account_id = r.account_id
+  WHERE t.txn_type = 'transfer' AND t.status = 'completed' AND t.related_account_id IS NOT NULL GROUP BY 1, 2)
+SELECT f.from_customer_id, f.to_customer_id, f.transfers, CAST(f.amount AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(b.amount, 0) AS DECIMAL(38,2)) AS amount_back
+FROM moved f LEFT JOIN moved b ON f.from_customer_id IS NOT DISTINCT FROM b.to_customer_id
+     AND f.to_customer_id IS NOT DISTINCT FROM b.from_customer_id"""
