@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import spark_rows
 from vaultline.functions.text import clean_word
 from vaultline.operators import cdc
 from vaultline.plans import changes, load
-from vaultline.streaming import jobs
+from vaultline.sources.changes import RECORD_SCHEMA
+from vaultline.streaming import jobs, offsets
 
 
 def test_land_stream_equals_batch(spark, tables_dir):
@@ -48,3 +53,53 @@ def test_stream_landed_to_raw_equals_batch_load(spark, tables_dir, workdir):
     streamed = spark_rows(jobs.stream_landed_to_raw(spark, tables_dir))
     batch = spark_rows(load.load_landed_files_quarantine(spark, tables_dir, f"{workdir}/wh"))
     assert streamed == batch
+
+
+def test_landing_goes_on_from_stored_offsets(spark, tables_dir):
+    """Every image lands once, although the first run's checkpoint is lost."""
+    images = cdc.images(changes.records(spark, tables_dir))
+    want = {(r.topic, r.partition, r.offset) for r in images.select("topic", "partition", "offset").collect()}
+    got = jobs.resume_landing_without_checkpoint(spark, tables_dir).collect()
+    assert len(got) == len(want) and {(r.topic, r.partition, r.offset) for r in got} == want
+
+
+def test_images_without_offsets_do_not_count(spark, tables_dir, workdir, monkeypatch):
+    records = changes.records(spark, tables_dir).filter("offset < 200")
+    offsets.land_batch(records.filter("offset < 90"), workdir)
+    first = offsets.landed_images(spark, workdir).count()
+    with monkeypatch.context() as m:
+        m.setattr(offsets.cdc, "TABLES", ("customers",))
+        m.setattr(offsets, "cut_lineage", lambda df: df if df.isEmpty() else _Unwritable(df))
+        with pytest.raises(OSError):
+            offsets.land_batch(records, workdir)
+    assert offsets.landed_images(spark, workdir).count() == first > 0
+    offsets.land_batch(records, workdir)
+    offsets.land_batch(records, workdir)
+    want = cdc.images(records).select("topic", "partition", "offset").distinct().count()
+    assert offsets.landed_images(spark, workdir).count() == want > first
+    assert json.loads(offsets.kafka_offsets(spark, workdir))["bankcdc.public.accounts"]["0"] == 200
+
+
+class _Unwritable:
+    """Offsets whose writing fails, as in a stop after the images are written."""
+
+    def __init__(self, df):
+        self.isEmpty = df.isEmpty
+
+    @property
+    def write(self):
+        raise OSError
+
+
+def test_first_image_decides_in_any_order_of_arrival(spark, workdir):
+    """Made-up transactions whose images arrive in two runs."""
+    def change(offset, id_, kind, status):
+        body = {"op": "c", "after": {"id": id_, "txn_type": kind, "status": status}}
+        return "bankcdc.public.transactions", 0, offset, dt.datetime(2026, 3, 4), b"{}", bytearray(json.dumps(body).encode())
+
+    def run(*rows):
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{workdir}/log")
+        return {tuple(r) for r in jobs.stream_txn_status(spark, "", f"{workdir}/work", f"{workdir}/log").collect()}
+
+    assert run(change(5, 1, "DEPOSIT", "FAILED"), change(6, 1, "DEPOSIT", "COMPLETED"), change(7, 2, "DEPOSIT", "PENDING")) == {("deposit", 0, 1)}
+    assert run(change(3, 1, "TRANSFER", "COMPLETED"), change(9, 2, "TRANSFER", "COMPLETED")) == {("deposit", 0, 0), ("transfer", 1, 0)}

@@ -125,8 +125,8 @@ def after_images(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_table(records: DataFrame, table: str) -> DataFrame:
-    """Typed after-images of one table with their lineage (partition, offset, op)."""
+def decode_table(records: DataFrame, table: str, lineage: tuple[str, ...] = ("partition", "offset", "op")) -> DataFrame:
+    """Typed after-images of one table with their lineage."""
     img = images(records, (table,))
     if table in MONEY_COLUMNS:
         img = img.withColumn("decimals", E.decimal_fields(F.col("env")))
@@ -139,7 +139,7 @@ def decode_table(records: DataFrame, table: str) -> DataFrame:
             cols.append(iso_instant(E.image_get(image, name, "string")).alias(name))
         else:
             cols.append(E.image_get(image, name, type_).alias(name))
-    return img.select("partition", "offset", "op", *cols)
+    return img.select(*lineage, *cols)
 
 
 def _money(image: Column, field: str) -> Column:

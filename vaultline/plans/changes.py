@@ -8,6 +8,8 @@ under the session's checkpoint root unless a folder is given.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,13 +175,30 @@ def current_source_rows(raw: DataFrame, table: str) -> DataFrame:
     return newest_rows(raw, SNAPSHOT_COLUMNS[table][1:])
 
 
+#: Readers of each table of a snapshot.
+SNAPSHOT_READERS = 8
+
+
+def id_ranges(starts: list[int]) -> list[str]:
+    """Conditions that divide all ids into ranges, each from one of ``starts`` to the next."""
+    edges = sorted(set(starts))[1:]
+    if not edges:
+        return ["id IS NOT NULL"]
+    between = [f"id >= {low} AND id < {high}" for low, high in zip(edges, edges[1:])]
+    return [f"id < {edges[0]}", *between, f"id >= {edges[-1]}"]
+
+
 def snapshot_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot changes of the three source tables, rebuilt from the raw tables."""
-    out = None
+    """Snapshot changes of the three source tables, rebuilt from the raw tables and read by ranges of ids."""
+    found = []
     for table, raw in zip(cdc.TABLES, raw_tables(spark, tables_dir)):
-        snap = snapshot_changes(current_source_rows(raw, table), table)
-        out = snap if out is None else out.unionByName(snap)
-    return out
+        source = scratch_dir(spark, f"source-{table}")
+        # Sorted by id, so that each reader opens only the row groups of its range.
+        current_source_rows(raw, table).repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(source)
+        rows = spark.read.parquet(source)
+        starts = rows.approxQuantile("id", [i / SNAPSHOT_READERS for i in range(SNAPSHOT_READERS)], 0.001)
+        found += [snapshot_changes(rows.where(part), table) for part in id_ranges([int(s) for s in starts])]
+    return reduce(DataFrame.unionByName, found)
 
 
 def snapshot_source(
@@ -188,24 +207,15 @@ def snapshot_source(
 ) -> DataFrame:
     """Snapshot changes read from a live relational source over JDBC.
 
-    Each table is read in parallel by ranges of its ``id``: the bounds come from
-    one ``min/max`` query per table, and ``num_partitions`` readers each fetch one
-    range.
+    The source itself divides each table into ``num_partitions`` ranges of equally many ids, whatever gaps
+    they have, and as many readers each fetch one range.
     """
-    props = dict(properties or {})
-    out = None
+    props, found = dict(properties or {}), []
     for table in tables:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {table}) b", properties=props
-        ).first()
-        lo, hi = (bounds[0] or 0), (bounds[1] or 0)
-        rows = spark.read.jdbc(
-            url, table, column="id", lowerBound=lo, upperBound=hi + 1,
-            numPartitions=num_partitions, properties=props,
-        )
-        snap = snapshot_changes(rows, table)
-        out = snap if out is None else out.unionByName(snap)
-    return out
+        parts = f"(SELECT MIN(id) AS low FROM (SELECT id, NTILE({num_partitions}) OVER (ORDER BY id) AS part FROM {table}) t GROUP BY part) s"
+        starts = [int(r.low) for r in spark.read.jdbc(url, parts, properties=props).collect()]
+        found.append(snapshot_changes(spark.read.jdbc(url, table, predicates=id_ranges(starts), properties=props), table))
+    return reduce(DataFrame.unionByName, found)
 
 
 def add_to_history(changes: DataFrame, history_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ topics; Structured Streaming reads it file by file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.session import use_utc
@@ -33,15 +34,16 @@ def topics(tables: tuple[str, ...], prefix: str = TOPIC_PREFIX) -> list[str]:
 def read_kafka(
     spark: SparkSession, bootstrap_servers: str, tables: tuple[str, ...],
     stream: bool = True, prefix: str = TOPIC_PREFIX, max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Records of the tables' topics from the earliest offset (needs the Kafka connector)."""
+    """Records of the tables' topics, from the earliest offset or from given ones (needs the Kafka connector)."""
     use_utc(spark)
     reader = spark.readStream if stream else spark.read
     r = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(topics(tables, prefix)))
-        .option("startingOffsets", "earliest")
+        .option("startingOffsets", starting_offsets)
     )
     if stream and max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -68,3 +70,13 @@ def write_topic_log(records: DataFrame, path: str, files: int) -> str:
         files, "partition", "offset"
     ).sortWithinPartitions("partition", "offset").write.mode("errorifexists").parquet(path)
     return path
+
+
+def write_ordered_log(records: DataFrame, path: str, steps: int) -> str:
+    """Store records in ``steps`` deliveries, so that a stream meets the offsets of each partition in order."""
+    edges = [int(e) for e in records.approxQuantile("offset", [i / steps for i in range(1, steps)], 0.001)]
+    for low, high in zip([None, *edges], [*edges, None]):
+        after = F.lit(True) if low is None else F.col("offset") > low
+        until = F.lit(True) if high is None else F.col("offset") <= high
+        records.select(*RECORD_SCHEMA.fieldNames()).filter(after & until).coalesce(1).write.mode("append").parquet(path)
+    return path

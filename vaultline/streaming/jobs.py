@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from vaultline.functions.text import clean_word
 from vaultline.operators import cdc, landed
@@ -23,9 +26,10 @@ from vaultline.plans import load
 from vaultline.session import scratch_dir, use_utc
 from vaultline.sources import fs
 from vaultline.sources import warehouse as W
-from vaultline.sources.changes import read_folder, write_topic_log
+from vaultline.sources.changes import read_folder, write_ordered_log, write_topic_log
 from vaultline.sources.tables import landed_tables, read_table
 from vaultline.streaming import landing as L
+from vaultline.streaming import offsets as O
 
 #: A replayed log has at least so many files, and no file has more rows.
 LEAST_FILES, ROWS_PER_FILE = 4, 250_000
@@ -74,26 +78,44 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     return L.landed_images(spark, root)
 
 
+def resume_landing_without_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land part of the topics, stop, lose the checkpoint, and land the rest from the stored offsets."""
+    work = scratch_dir(spark, "land-offsets")
+    root, records = f"{work}/landing", read_table(spark, tables_dir, "change_records")
+    log = write_ordered_log(records, f"{work}/log", log_files(records))
+    first = O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/first", "1 second")
+    while first.isActive and O.landed_images(spark, root).isEmpty():
+        time.sleep(0.2)
+    first.stop()
+    O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/second").awaitTermination()
+    return O.landed_images(spark, root)
+
+
 # Live transaction status counts ---------------------------------------------------
 
-def _first_images(batch: DataFrame) -> DataFrame:
-    """Per transaction id, its image with the smallest (partition, offset)."""
-    img = cdc.decode_table(batch, "transactions").select(
-        "id", "partition", "offset",
-        clean_word("txn_type").alias("txn_type"), clean_word("status").alias("status"),
-    ).filter(F.col("id").isNotNull())
-    return img.groupBy("id").agg(
-        F.min(F.struct("partition", "offset", "txn_type", "status")).alias("first")
-    )
+FIRST_IMAGE = "partition int, offset bigint, txn_type string, status string"
+STATUS_STEP = "txn_type string, transactions bigint, completed_txn bigint, failed_txn bigint"
 
 
-def status_counts(first_images: DataFrame) -> DataFrame:
-    """Per type: distinct ids whose first image is completed, and failed."""
-    s = F.col("first.status")
-    return first_images.groupBy(F.col("first.txn_type").alias("txn_type")).agg(
-        F.count_if(s == "completed").cast("bigint").alias("completed_txn"),
-        F.count_if(s == "failed").cast("bigint").alias("failed_txn"),
-    )
+def _status_steps(key: tuple, images: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new images of one transaction change in the counts: the smallest (partition, offset) decides."""
+    known = state.get if state.exists else None
+    best = min((tuple(r) for frame in images for r in frame[["partition", "offset", "txn_type", "status"]].itertuples(index=False)), key=lambda r: r[:2])
+    if known is None or best[:2] < known[:2]:
+        state.update(best)
+        steps = [(image[2], sign, sign * (image[3] == "completed"), sign * (image[3] == "failed")) for image, sign in ((known, -1), (best, 1)) if image]
+        yield pd.DataFrame(steps, columns=["txn_type", "transactions", "completed_txn", "failed_txn"])
+
+
+def status_steps(changes: DataFrame) -> DataFrame:
+    """Steps in the counts of transactions per type, from a stream of change records.
+
+    The first image of every transaction is kept in Spark's state store, where a batch touches only its own ids.
+    """
+    images = cdc.decode_table(changes, "transactions").select(
+        "id", "partition", "offset", clean_word("txn_type").alias("txn_type"), clean_word("status").alias("status")
+    ).filter("id is not null")
+    return images.groupBy("id").applyInPandasWithState(_status_steps, STATUS_STEP, FIRST_IMAGE, "update", "NoTimeout")
 
 
 def _latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
@@ -104,23 +126,16 @@ def _latest_version(spark: SparkSession, path: str, below: int | None = None) ->
     return max(versions) if versions else None
 
 
-def txn_status_batch(state_dir: str, counts_dir: str):
-    """foreachBatch function keeping first images per id and the counts per type.
-
-    Batch ``n`` reads the newest committed state below ``n`` and writes state and
-    counts version ``n``; a retried batch rewrites the same versions.
-    """
+def add_steps(counts_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: the counts after a batch, one row a type. A repeated batch writes the same version again."""
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        prev = _latest_version(spark, state_dir, below=epoch)
-        new = _first_images(batch)
-        if prev is not None:
-            old = spark.read.parquet(f"{state_dir}/v={prev}")
-            new = old.unionByName(new).groupBy("id").agg(F.min("first").alias("first"))
-        new.write.mode("overwrite").parquet(f"{state_dir}/v={epoch}")
-        state = spark.read.parquet(f"{state_dir}/v={epoch}")
-        status_counts(state).write.mode("overwrite").parquet(f"{counts_dir}/v={epoch}")
+    def apply(steps: DataFrame, epoch: int) -> None:
+        spark = steps.sparkSession
+        before = _latest_version(spark, counts_dir, below=epoch)
+        if before is not None:
+            steps = steps.unionByName(spark.read.schema(STATUS_STEP).parquet(f"{counts_dir}/v={before}"))
+        sums = [F.sum(c).alias(c) for c in ("transactions", "completed_txn", "failed_txn")]
+        steps.groupBy("txn_type").agg(*sums).write.mode("overwrite").parquet(f"{counts_dir}/v={epoch}")
 
     return apply
 
@@ -130,23 +145,19 @@ def stream_txn_status(
 ) -> DataFrame:
     """Live completed / failed counts per type over the transaction change stream.
 
-    State and checkpoint live in ``work_dir``; given again with the same ``log``, a folder of
-    topic records that may have grown, the stream goes on where it stopped.
+    Each transaction counts by its first image. Counts and checkpoint live in ``work_dir``; given again with
+    the same ``log``, a folder of topic records that may have grown, the stream goes on where it stopped.
     """
     work = work_dir or scratch_dir(spark, "txn-status")
-    state_dir, counts_dir = f"{work}/state", f"{work}/counts"
     stream = read_folder(spark, log or topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
-    q = (
-        stream.writeStream.foreachBatch(txn_status_batch(state_dir, counts_dir))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    latest = _latest_version(spark, counts_dir)
+    status_steps(stream).writeStream.outputMode("update").foreachBatch(add_steps(f"{work}/counts")).option(
+        "checkpointLocation", f"{work}/checkpoint"
+    ).trigger(availableNow=True).start().awaitTermination()
+    latest = _latest_version(spark, f"{work}/counts")
     if latest is None:
         return spark.createDataFrame([], "txn_type string, completed_txn bigint, failed_txn bigint")
-    return spark.read.parquet(f"{counts_dir}/v={latest}")
+    counts = spark.read.schema(STATUS_STEP).parquet(f"{work}/counts/v={latest}")
+    return counts.filter("transactions > 0").select("txn_type", "completed_txn", "failed_txn")
 
 
 # Scheduled loads of newly landed files ---------------------------------------------
@@ -202,6 +213,21 @@ def start_scheduled_load(
     return writer.trigger(**trigger).start()
 
 
+def watch_folder(spark: SparkSession, root: str, warehouse: str, checkpoint: str, interval: str) -> StreamingQuery:
+    """Load the new and replaced files of a landing folder every ``interval``, until the returned query is stopped.
+
+    The stream only keeps time: every trigger lists the folder, since a file stream would miss files that are
+    replaced under their name. Started again with the same ``checkpoint``, an unfinished load is finished first.
+    """
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def apply(_: DataFrame, epoch: int) -> None:
+        load.load_folder(spark, root, warehouse, run_id=f"{stream_id}-{epoch}")
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    return ticks.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def scheduled_outcomes(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The outcome of every object that a scheduled load has handled so far."""
     if not fs.exists(spark, f"{checkpoint}/reports"):
