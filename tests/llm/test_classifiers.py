@@ -56,6 +56,20 @@ def test_code_lengths_match_a_context_tree():
         assert abs(model.code_lengths(sample)[0] - bits_of(sample)) < 1e-3
 
 
+def test_more_languages_keep_the_same_context():
+    """A language is told from its neighbours as before when fifty others, made up of shifted letters, join them."""
+    def grams(lang: str, text: bytes) -> pd.DataFrame:
+        return next(language._count_grams(iter([pd.DataFrame({"lang": [lang], "text": [text]})])))
+
+    text = b"the quick brown fox jumps over the lazy dog and runs away from the angry bees "
+    shifted = {f"l{i:02}": bytes((b - 97 + i) % 26 + 97 if b != 32 else 32 for b in text) if i < 26 else f"word{i} ".encode() * 9 for i in range(50)}
+    few = language.build(pd.concat([grams(k, v) for k, v in [*shifted.items()][:4]]))
+    many = language.build(pd.concat([grams(k, v) for k, v in shifted.items()]))
+    for sample in (b"lazy bees", b"unseen words \xc3\xa9", text):
+        assert np.allclose(few.code_lengths(sample), many.code_lengths(sample)[:4], atol=1e-3)
+    assert len(many.levels) == 4 and many.predict(b"the angry fox")[0] == "l00"
+
+
 def test_no_labelled_text_means_unknown(spark):
     docs = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
     assert language.identify(docs, language.learn(docs)).first().lang_pred == "und"

@@ -31,6 +31,18 @@ def test_sources_meet_their_targets(spark):
     assert abs(sum(target.values()) - sum(size.values())) < 1e-3
 
 
+def test_small_sources_come_near_their_targets(spark):
+    """A few long documents decide a small source; its short ones make up for what they miss."""
+    rng = random.Random(8)
+    docs = [(i, "abc"[i % 3], "word " * rng.choice([1, 3, 8, 20, 60, 900, 2500])) for i in range(240)]
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix_sources(spark.createDataFrame(docs, SCHEMA), (5.0, 2.0, 1.0)).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+        assert 0 <= r.copies <= 3
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] for s in target)
+
+
 def test_reruns_agree_whatever_the_partitions(spark):
     docs = spark.createDataFrame(rows(500), SCHEMA)
     first, second = (

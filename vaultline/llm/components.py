@@ -2,8 +2,8 @@
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Every step is a minimum per node and a
-join back, so no neighbour list is ever gathered in one place, and adaptive
-execution can split the edges of a node with very many neighbours.
+join back, so no neighbour list is ever gathered in one place. The minima are stored before the
+join, which lets adaptive execution split the edges of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from vaultline.llm.common import written
 
 
 def _least(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("m"))
+    return written(edges.groupBy("a").agg(F.min("b").alias("m")), "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

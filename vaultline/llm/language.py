@@ -4,8 +4,9 @@ Each language has a tree of byte contexts with the bytes that followed them. A b
 context has not seen costs an escape and is looked up in the next shorter context. The
 language whose frozen statistics encode a text in the fewest bits is its language.
 
-Code lengths for every context and byte, escapes included, are worked out once into one table.
-Encoding a text is then one lookup a byte for all languages together.
+Code lengths of every sequence that some language has seen are worked out once, escapes included, for all
+languages together. Encoding a text is then one lookup a byte; only sequences that no language has seen are looked up again,
+a byte shorter. Just what occurs is stored, so the context is as long for many languages as for few.
 """
 
 from __future__ import annotations
@@ -23,12 +24,10 @@ from vaultline.llm.common import bound_batches, packed, uniform
 
 #: Documents a language is learned from, on average; all if it has fewer.
 SAMPLE = 1500
-#: Bytes that the table of code lengths may take.
-TABLE_BYTES = 48 << 20
-#: Languages that can be told apart within that size.
+#: Bytes of context that the longest statistics have.
+ORDER = 3
+#: Languages that can be told apart. Each takes four bytes for every sequence that any of them has seen.
 MAX_LANGUAGES = 500
-#: Symbols that the deepest context length must leave room for.
-LEAST_SYMBOLS = 40
 #: Bytes that are encoded at a time, whatever the length of a text.
 BLOCK = 1 << 18
 UNKNOWN = "und"
@@ -68,26 +67,50 @@ def _count_grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": gram.astype(np.int64), "n": n})
 
 
+@dataclass(frozen=True)
+class Level:
+    """Statistics for one length of context: sorted byte sequences, ``(context and byte)`` and ``context`` alone, and
+    what the last byte or the escape costs after them, one column a language."""
+
+    sequences: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether they are there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
 @dataclass(frozen=True)
 class Model:
-    """``bits[context and symbol, language]``; ``symbol[byte]``; ``order`` symbols of context."""
+    """``levels[k]`` has the statistics after ``k`` bytes; a byte that none of them knows costs ``log2(size)``."""
 
     languages: tuple[str, ...]
-    symbol: np.ndarray
-    order: int
-    size: int
-    bits: np.ndarray
+    levels: tuple[Level, ...]
+    size: int = 256
 
     def code_lengths(self, text: bytes) -> np.ndarray:
         """Bits that the whole text takes in each language."""
-        s = self.symbol[_folded(text)]
+        s = _folded(text)
         total = np.zeros(len(self.languages))
-        for start in range(3, len(s), BLOCK):
+        for start in range(ORDER, len(s), BLOCK):
             end = min(len(s), start + BLOCK)
-            code = np.zeros(end - start, np.int64)
-            for back in range(self.order, -1, -1):
-                code = code * self.size + s[start - back : end - back]
-            total += self.bits[code].sum(0, dtype=np.float64)
+            left = np.zeros(end - start, np.int64)
+            for back in range(ORDER, -1, -1):
+                left = left << 8 | s[start - back : end - back]
+            for k, level in reversed([*enumerate(self.levels)]):
+                left = left & ((1 << 8 * (k + 1)) - 1)
+                at, known = _find(level.sequences, left)
+                total += level.bits[at[known]].sum(0, dtype=np.float64)
+                left = left[~known]
+                if not len(left):
+                    break
+                at, known = _find(level.contexts, left >> 8)
+                total += level.escapes[at[known]].sum(0, dtype=np.float64)
+            total += len(left) * np.log2(self.size)
         return total
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
@@ -99,38 +122,24 @@ class Model:
         return self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
 
 
-def _code_lengths(counts: np.ndarray, size: int, order: int) -> np.ndarray:
-    """Bits of each symbol after each context of ``order`` symbols, with escape method C."""
-    bits = np.full((1, size), np.log2(size), np.float32)
-    for k in range(order + 1):
-        seen = counts.reshape(-1, size ** (k + 1)).sum(0).reshape(-1, size).astype(np.float32)
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        shorter = np.tile(bits, (len(seen) // len(bits), 1))
-        with np.errstate(divide="ignore", invalid="ignore"):
-            escape = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
-            bits = np.where(seen > 0, np.log2((total + kinds) / seen), shorter + escape).astype(np.float32)
-    return bits.ravel()
-
-
 def build(grams: pd.DataFrame) -> Model:
-    """A model from ``grams(lang, gram, n)``; the rarest bytes share one symbol."""
-    languages = tuple(sorted(grams.lang.unique()))
-    room = TABLE_BYTES // 4 // max(1, len(languages))
-    order = 3 if room ** (1 / 4) >= LEAST_SYMBOLS else 2
-    shares = grams.n / grams.groupby("lang").n.transform("sum")
-    usual = shares.groupby(grams.gram & 255).sum().sort_values(ascending=False, kind="stable").index
-    size = min(len(usual) + 1, int(room ** (1 / (order + 1))))
-    symbol = np.zeros(256, np.int64)
-    symbol[usual[: size - 1]] = np.arange(1, size)
-    bits = np.empty((size ** (order + 1), len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        own = grams[grams.lang == lang]
-        code = np.zeros(len(own), np.int64)
-        for back in range(order, -1, -1):
-            code = code * size + symbol[(own.gram.to_numpy() >> 8 * back) & 255]
-        counts = np.bincount(code, own.n, size ** (order + 1))
-        bits[:, i] = _code_lengths(counts, size, order)
-    return Model(languages, symbol, order, size, bits)
+    """A model from ``grams(lang, gram, n)``, counted sequences of four bytes, with escape method C."""
+    languages, lang = np.unique(grams.lang.to_numpy(str), return_inverse=True)
+    gram, n, levels = grams.gram.to_numpy(np.int64), grams.n.to_numpy(float), []
+    for k in range(ORDER + 1 if len(gram) else 0):
+        sequences, row = np.unique(gram & ((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        counts = np.bincount(row * len(languages) + lang, n, len(sequences) * len(languages)).reshape(-1, len(languages))
+        contexts, first, of = np.unique(sequences >> 8, return_index=True, return_inverse=True)
+        total, kinds = np.add.reduceat(counts, first), np.add.reduceat((counts > 0).astype(float), first)
+        if k:
+            shorter = levels[-1].bits[_find(levels[-1].sequences, sequences & ((1 << 8 * k) - 1))[0]]
+        else:
+            shorter = np.log2(Model.size)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            escapes = np.where(total > 0, np.log2((total + kinds) / kinds), 0)
+            bits = np.where(counts > 0, np.log2((total + kinds)[of] / counts), shorter + escapes[of])
+        levels.append(Level(sequences, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+    return Model(tuple(map(str, languages)), tuple(levels))
 
 
 def learn(labelled: DataFrame, seed: int = 7) -> Model:

@@ -5,7 +5,8 @@ its size. The whole part of that number is taken as it is. The fraction is a pro
 and probabilities are rounded in pairs: mass, measured in words, moves at random
 from one document to the other until one of them is 0 or 1. Each document keeps its expected
 number of copies, and each pair keeps its words, so a source misses its target by at most
-half of its last open document, which goes to the nearer bound.
+half of its last open document, which goes to the nearer bound. Its shortest documents, taken once more or once less,
+then make up for that.
 
 Pairing runs in bounded buckets. Each bucket leaves one open document; these meet in
 the next level's buckets, up to one bucket a source: a reduction tree that a source of any
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.llm.common import uniform, written
@@ -143,10 +144,36 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...], max_repeats: int =
     settled.append(units.withColumn("p", (F.col("p") >= 0.5).cast("double")))
     names = ["doc_id", "row", "source", "size", "whole", "p"]
     every = reduce(DataFrame.union, (part.select(*names) for part in settled))
+    rounded = written(every.select("doc_id", "row", "source", "size", (F.col("whole") + F.col("p")).cast("int").alias("copies")), "rounded")
+    corrected = written(_corrections(rounded, targets, max_repeats, seed), "corrections").withColumnRenamed("row", "of")
+    copies = (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int")
     taken = F.broadcast(targets)
-    return every.join(taken, every.source.eqNullSafe(taken.s)).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("whole") + F.col("p")).cast("int").alias("copies"),
-        ((F.col("whole") + F.col("p")).cast("long") * F.col("size")).alias("taken"),
+    return rounded.join(corrected, rounded.row == corrected.of, "left").join(taken, rounded.source.eqNullSafe(taken.s)).select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies.cast("long") * F.col("size")).alias("taken"),
         *([F.col("row").alias(key)] if key else []),
     )
+
+
+def _corrections(rounded: DataFrame, targets: DataFrame, max_repeats: int, seed: int) -> DataFrame:
+    """Rows ``(row, change)`` that are to occur once more or once less, so that each source comes near its target.
+
+    The shortest documents are taken as long as they fit into what is missing. How many of each length is worked out
+    from counts; of a length of which only some are needed, a few more than that are drawn and ranked.
+    """
+    sums = rounded.groupBy(F.col("source").alias("from")).agg(F.sum(F.col("copies") * F.col("size")).alias("sum"))
+    missing = sums.join(F.broadcast(targets), F.col("from").eqNullSafe(F.col("s"))).select("from", (F.col("target") - F.col("sum")).alias("missing"))
+    missing = written(missing, "missing")
+    room = F.when(F.col("missing") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
+    fits = (F.col("size") > 0) & (F.col("size") <= F.abs("missing")) & room
+    open_ = rounded.join(F.broadcast(missing), rounded.source.eqNullSafe(missing["from"])).where(fits)
+
+    shorter = Window.partitionBy("from").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.col("size") * F.col("count")).over(shorter), F.lit(0))
+    needed = F.least(F.col("count"), F.floor((F.abs("missing") - before) / F.col("size")))
+    lengths = open_.groupBy("from", "size", "missing").count().withColumn("needed", needed).where("needed > 0")
+    lengths = written(lengths.select(F.col("from").alias("of"), F.col("size").alias("length"), "count", "needed"), "lengths")
+    draw = uniform(F.lit(seed), F.col("doc_id"), F.col("size"))
+    drawn = open_.join(lengths, F.col("from").eqNullSafe(F.col("of")) & (F.col("size") == F.col("length")))
+    drawn = drawn.where((draw < (2 * F.col("needed") + 20) / F.col("count")) | F.col("doc_id").isNull())
+    rank = F.row_number().over(Window.partitionBy("from", "size").orderBy(draw, "doc_id", "row"))
+    return drawn.withColumn("rank", rank).where("rank <= needed").select("row", F.signum("missing").cast("int").alias("change"))

@@ -116,4 +116,6 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     least = joined.join(firsts, joined.node == firsts.fp).groupBy("root").agg(F.min("first").alias("component_id"))
     linked = joined.join(least, "root").select(F.col("node").alias("fp"), "component_id")
     named = firsts.join(linked, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
+    # Stored, so that the join below shuffles both sides, and adaptive execution can split a very common fingerprint.
+    named = written(named, "named")
     return prints.join(named, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
