@@ -9,7 +9,7 @@ which later stages tell them apart; the last one drops it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +26,18 @@ def numbered(docs: DataFrame) -> DataFrame:
     return docs if ROW in docs.columns else written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
+    """Drop documents in no language, which are those without a letter, and keep those in ``languages``, if named.
 
-    Only these have score 0 once a language is learned. Without one, the letters alone decide.
+    Without a learned language nothing can be told apart: the letters alone decide.
     """
     model = jobs.learn_languages(docs)
     if not model.languages:
         kept = docs.where(language.has_letter(F.col("text")))
     else:
         found = language.identify(docs.select(packed(docs).alias("doc"), "text"), model)
-        kept = found.where("score > 0").select("doc.*")
+        wanted = F.col("lang_pred") != language.UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
+        kept = found.where(wanted).select("doc.*")
     return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
