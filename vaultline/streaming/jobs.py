@@ -83,8 +83,9 @@ def resume_landing_without_checkpoint(spark: SparkSession, tables_dir: str) -> D
     work = scratch_dir(spark, "land-offsets")
     root, records = f"{work}/landing", read_table(spark, tables_dir, "change_records")
     log = write_ordered_log(records, f"{work}/log", log_files(records))
-    first = O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/first", "1 second")
-    while first.isActive and O.landed_images(spark, root).isEmpty():
+    first = O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/first", "10 seconds")
+    # Stopped between two batches, since Spark reports an interrupted one as a failure.
+    while first.isActive and (first.status["isTriggerActive"] or O.landed_images(spark, root).isEmpty()):
         time.sleep(0.2)
     first.stop()
     O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/second").awaitTermination()
