@@ -36,8 +36,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, lang
         kept = docs.where(language.has_letter(F.col("text")))
     else:
         found = language.identify(docs.select(packed(docs).alias("doc"), "text"), model)
-        wanted = F.col("lang_pred") != language.UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
-        kept = found.where(wanted).select("doc.*")
+        # Only texts without a letter have score 0; "und" may also be a label that was learned.
+        wanted = F.lit(True) if languages is None else F.col("lang_pred").isin(*languages)
+        kept = found.where((F.col("score") > 0) & wanted).select("doc.*")
     return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
