@@ -9,14 +9,16 @@ share one scan and join of the raw tables and survive the loss of executors.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import cdc, marts, staging
 from vaultline.plans import load
-from vaultline.session import cut_lineage, scratch_dir, use_utc
+from vaultline.session import scratch_dir, use_utc
 from vaultline.sources import fs, landing
 from vaultline.sources import warehouse as W
 from vaultline.sources.tables import RAW_TABLES, raw_tables, table_path
@@ -41,21 +43,31 @@ def publish(
         view_prefix + "int_layer"
     )
     paths = write_marts(spark, raw_customers, raw_accounts, raw_transactions, marts_dir, database)
-    counts = [(name, spark.read.parquet(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(counts, "mart string, row_count bigint")
+    return reduce(DataFrame.unionByName, (
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
+        for name, path in paths.items()
+    ))
 
 
 def write_marts(
     spark: SparkSession, raw_customers: DataFrame, raw_accounts: DataFrame,
     raw_transactions: DataFrame, marts_dir: str, database: str,
 ) -> dict[str, str]:
-    """Write the nine marts as tables of ``database``, in place of earlier ones; returns their folders."""
-    activity = cut_lineage(staging.account_activity(raw_customers, raw_accounts, raw_transactions))
+    """Write the nine marts as tables of ``database``, in place of earlier ones; returns their folders.
+
+    The marts are written side by side: most are small, and one job rarely fills a cluster.
+    """
+    folded = f"{scratch_dir(spark, 'activity')}/rows"
+    staging.account_activity(raw_customers, raw_accounts, raw_transactions).write.parquet(folded)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{marts_dir}'")
-    paths = {}
-    for name, df in marts.all_marts(activity).items():
-        paths[name] = f"{marts_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("path", paths[name]).saveAsTable(f"{database}.{name}")
+    tables = marts.all_marts(spark.read.parquet(folded))
+    paths = {name: f"{marts_dir.rstrip('/')}/{name}" for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("overwrite").option("path", paths[name]).saveAsTable(f"{database}.{name}")
+
+    with ThreadPoolExecutor(len(tables)) as writers:
+        list(writers.map(inheritable_thread_target(spark)(write), tables))
     return paths
 
 
