@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from vaultline.llm import chat, licenses
@@ -70,3 +71,38 @@ def test_names_stand_at_every_place_of_a_plain_search(spark):
     assert [n.label for n in got[6].notices] == ["cc-by-nc"] and got[6].notices[0].share == 1.0
     assert [n.start for n in got[9].notices] == [3, 11]
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_whole_licence_texts_are_found_in_changed_copies(spark):
+    texts = {t.label: t.text for t in licenses.known_texts()}
+    # Made-up files: copies with another holder, with a replaced word, twice in a row, and without the key phrase.
+    mit, bsd = texts["MIT"], texts["BSD-3-Clause"].replace("the copyright holder", "Some Very Long Company Name Inc")
+    files = [
+        "Copyright 2020 Somebody\n" + mit, "x " * 5_000 + bsd, mit.replace("merge", "join") + "\n" + mit,
+        mit.replace("shall be included", "may be left out"), " ".join(sorted(mit.split())), None, "",
+        *texts.values(),
+    ]
+    docs = spark.createDataFrame([(i, f, 7) for i, f in enumerate(files)], "doc_id long, text string, notices int")
+    found = {
+        r.doc_id: [(n.label, n.start) for n in r.notices if n.label in texts] for r in licenses.scan_licenses(docs).collect()
+    }
+    for i, (label, copies) in enumerate([("MIT", 1), ("BSD-3-Clause", 1), ("MIT", 2), ("MIT", 0), ("MIT", 0), ("MIT", 0), ("MIT", 0)]):
+        key, words = licenses.words_of(licenses.TEXT_KEYS[label].encode()), licenses.words_of((files[i] or "").encode())
+        places = [at for at in range(len(words)) if words[at : at + len(key)] == key]
+        assert found[i] == [(label, at) for at in places] and len(places) == copies, i
+    assert [[label for label, _ in found[i]] for i in range(7, len(files))] == [[label] for label in texts]
+
+
+def test_licence_texts_come_from_a_table(spark):
+    # Made-up licence.
+    text = "You may sing this song aloud wherever whales listen"
+    table = spark.createDataFrame(
+        [("whale", text, "whales listen"), ("whale", text, "whales listen"), (None, text, "whales"), ("none", None, None)],
+        "label string, text string, key string",
+    )
+    docs = spark.createDataFrame([(1, "Note: " + text.upper()), (2, "whales listen")], "doc_id long, text string")
+    found = {r.doc_id: [(n.label, n.start, n.share) for n in r.notices] for r in licenses.scan_licenses(docs, table).collect()}
+    assert found == {1: [("whale", 8, 1.0)], 2: []}
+    assert licenses.scan_licenses(docs, table.limit(0)).where("size(notices) > 0").count() == 0
+    with pytest.raises(ValueError, match="whale"):
+        licenses.scan_licenses(docs, table.where("label = 'whale'").withColumn("key", F.lit("seals")))
