@@ -39,3 +39,11 @@ def test_approx_counts_within_five_percent(spark, tables_dir):
     exact_a = reporting.total_accounts(spark, tables_dir).collect()[0][0]
     assert abs(est.est_customers - exact_c) <= 0.05 * exact_c
     assert abs(est.est_accounts - exact_a) <= 0.05 * exact_a
+
+
+def test_counts_read_only_the_tables_they_need(spark, small_dir):
+    def tables(df):
+        return {part for f in df.inputFiles() for part in f.split("/") if part.startswith("raw_")}
+
+    assert tables(reporting.total_customers(spark, small_dir)) == {"raw_customers.parquet"}
+    assert tables(reporting.total_accounts(spark, small_dir)) == {"raw_customers.parquet", "raw_accounts.parquet"}

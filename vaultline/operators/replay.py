@@ -67,7 +67,8 @@ def _replay_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             if completed and not to_itself:
                 balance += amount if txn_type == "deposit" else -amount
             decided.append((row, account, believed, completed, balance))
-        yield pd.DataFrame(decided, columns=["row", "account_id", "believed", "completed", "balance"])
+        if decided:
+            yield pd.DataFrame(decided, columns=["row", "account_id", "believed", "completed", "balance"])
 
 
 def _events(transactions: DataFrame) -> DataFrame:

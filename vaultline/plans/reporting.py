@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.operators import flows, marts, staging
-from vaultline.sources.tables import raw_tables
+from vaultline.sources.tables import raw_tables, read_table
 
 
 def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,11 +41,15 @@ def int_layer_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def total_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.total_customers(activity(spark, tables_dir))
+    """Distinct customers. The wide view holds every customer, so one column of one table tells."""
+    customers = read_table(spark, tables_dir, "raw_customers")
+    return marts.total_customers(customers.select(F.col("id").cast("bigint").alias("customer_id")))
 
 
 def total_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.total_accounts(activity(spark, tables_dir))
+    """Distinct accounts of the wide view, which do not depend on transactions; these are not read."""
+    customers, accounts, transactions = raw_tables(spark, tables_dir)
+    return marts.total_accounts(staging.account_activity(customers, accounts, transactions.limit(0)))
 
 
 def total_acct_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
