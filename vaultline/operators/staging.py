@@ -147,6 +147,23 @@ def int_layer(
     return with_type_defaults(int_layer_nulls(raw_customers, raw_accounts, raw_transactions))
 
 
+def int_layer_by_account(
+    raw_customers: DataFrame, raw_accounts: DataFrame, bucketed: DataFrame, busy: DataFrame, busy_accounts: DataFrame
+) -> DataFrame:
+    """:func:`int_layer` over transactions that are stored by account.
+
+    ``bucketed`` transactions stay where they are; only their accounts move. Those of the few
+    ``busy_accounts`` are in ``busy`` and join by a shuffle, which may split them.
+    """
+    apart = F.broadcast(busy_accounts.select(F.col("account_id").alias("id")))
+    # Customers without accounts have no account_customer_id. They must come from all accounts, not from a part.
+    with_account = F.col("account_customer_id").isNotNull()
+    most = int_layer_nulls(raw_customers, raw_accounts.join(apart, "id", "left_anti"), bucketed).where(with_account)
+    few = int_layer_nulls(raw_customers, raw_accounts.join(apart, "id", "left_semi"), busy).where(with_account)
+    lonely = int_layer_nulls(raw_customers, raw_accounts, busy.limit(0)).where(~with_account)
+    return with_type_defaults(most.unionByName(few).unionByName(lonely))
+
+
 def with_type_defaults(wide: DataFrame) -> DataFrame:
     zero_id = F.lit(0).cast("bigint")
     zero_money = F.lit(0).cast(MONEY)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import cdc, marts, staging
 from vaultline.plans import load
 from vaultline.session import scratch_dir, use_utc
-from vaultline.sources import fs, landing
+from vaultline.sources import by_account, fs, landing
 from vaultline.sources import warehouse as W
 from vaultline.sources.tables import RAW_TABLES, raw_tables, table_path
 
@@ -161,3 +161,13 @@ def publish_lasting_layers(spark: SparkSession, tables_dir: str, marts_dir: str
         )
         for model in models
     ))
+
+
+def int_layer_by_account(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The wide view over transactions that are first stored by account, in a new ``folder``.
+
+    Storing them pays off when the view, or another join on the account, is read more than once.
+    """
+    customers, accounts, transactions = raw_tables(spark, tables_dir)
+    stored = by_account.store(accounts, transactions, folder or scratch_dir(spark, "by-account"))
+    return staging.int_layer_by_account(customers, accounts, *stored)
