@@ -18,7 +18,7 @@ def plain_top(rows: list[tuple], query: tuple, k: int) -> list[tuple]:
 
 
 def test_search_equals_scoring_every_row(spark, monkeypatch):
-    monkeypatch.setattr(topk, "PASS_VALUES", 40)
+    monkeypatch.setattr(topk, "RANGE_VALUES", 400)
     rng = np.random.default_rng(1)
     centres = rng.integers(-300, 300, (5, 8))
     rows = [(i, [int(x) for x in centres[i % 5] + rng.integers(-20, 20, 8)]) for i in range(700)]
@@ -40,11 +40,15 @@ def test_repeated_queries_keep_all_their_neighbours(spark):
     assert got == sorted((q[0], n, *hit) for q in (rows[0], rows[1], other) for n, hit in enumerate(plain_top(rows, q, 10), 1))
 
 
-def test_blocks_are_pruned_without_loss():
+def test_blocks_are_pruned_without_loss(monkeypatch):
+    scored = []
+    products = topk._products
+    monkeypatch.setattr(topk, "_products", lambda rows, queries: scored.append(len(rows) * len(queries)) or products(rows, queries))
     rng = np.random.default_rng(2)
     rows = rng.integers(-50, 50, (3000, 4)) + np.repeat(rng.integers(-900, 900, (12, 4)), 250, 0)
     ids, queries = np.arange(3000), rows[::500]
-    found, scores = topk.search_range(ids, rows, ids[::500], queries, 5)
+    found, scores = topk.search_blocks(topk.build_blocks(ids, rows), ids[::500], queries, 5)
+    assert sum(scored) < 0.4 * len(rows) * len(queries)
     for n, q in enumerate(queries):
         assert list(zip(found[n], scores[n])) == plain_top(list(zip(ids, rows.tolist())), (n * 500, q.tolist()), 5)
 
