@@ -15,6 +15,7 @@ from vaultline.functions.times import iso_instant
 from vaultline.operators import cdc, landed, ledger
 from vaultline.plans import changes, load
 from vaultline.session import use_utc
+from vaultline.sources import fs, state
 from vaultline.sources import warehouse as W
 from vaultline.streaming import jobs as streaming
 
@@ -110,6 +111,16 @@ def test_merge_goes_on_after_an_unfinished_one(spark, workdir):
     assert [r.first_name for r in changes.merge_table_changes(spark, change(1, "old"), "customers", workdir).collect()] == ["new"]
 
 
+def test_rows_without_a_part_are_updated_too(spark, workdir):
+    def deliver(*rows: tuple) -> list[tuple]:
+        changes = spark.createDataFrame(rows, "part string, n long")
+        touched = state.update_state(workdir, changes, lambda old, new: old.unionByName(new).groupBy("part").agg(F.sum("n").alias("n")))
+        return sorted((r.part or "", r.n) for r in state.read_state(spark, workdir, changes.schema, touched).collect())
+
+    assert deliver((None, 1), ("a", 2), ("b", 3)) == [("", 1), ("a", 2), ("b", 3)]
+    assert deliver((None, 10), ("a", 20)) == [("", 11), ("a", 22)]
+
+
 LISTING = "object_key string, etag string, size_bytes long, last_modified timestamp, num_rows long, columns array<string>"
 
 
@@ -138,9 +149,22 @@ def test_load_keeps_every_reason_and_converts_new_files_only(spark, workdir):
     reasons = {(r.object_key[10:-8], r.column_name or r.reason.split(":")[0]) for r in W.quarantine(spark, workdir).collect()}
     assert reasons == {("bad", "invalid_rows"), ("bad", "id"), ("bad", "created_at"), ("none", "missing_etag"), ("none", "empty_object"),
                        ("none", "missing_columns"), ("none", "no_rows")}
-    load.run_load(spark, files, rows, workdir, "quarantine", run_id="again")
-    assert spark.read.parquet(W.report_path(workdir, "again", "converted_customers")).select("object_key").distinct().count() == 1
-    assert W.raw_rows(spark, workdir, "customers").count() == 1
+    # Without new files nothing is converted, and reasons are not written twice.
+    told = W.quarantine(spark, workdir).count()
+    again = {r.object_key[10:-8]: r.outcome for r in load.run_load(spark, files, rows, workdir, "quarantine", run_id="again").collect()}
+    assert again == {"good": "skipped", "bad": "rejected", "none": "rejected"}
+    assert not fs.exists(spark, W.report_path(workdir, "again", "converted_customers"))
+    # A new file is converted alone.
+    files = files.union(landed.discover_files(listed(spark, ["late"])))
+    later = load.run_load(spark, files, contents(spark, ["good", "bad", "late"]), workdir, "quarantine", run_id="later")
+    assert {r.object_key[10:-8]: r.outcome for r in later.collect()} == again | {"late": "loaded"}
+    assert [r.object_key for r in spark.read.parquet(W.report_path(workdir, "later", "converted_customers")).collect()] == ["customers/late.parquet"]
+    assert W.raw_rows(spark, workdir, "customers").count() == 2
+    assert W.quarantine(spark, workdir).count() == told
+    # A rejected file that was replaced is looked at again.
+    replaced = landed.discover_files(listed(spark, ["bad"], "new"))
+    assert [r.outcome for r in load.run_load(spark, replaced, rows, workdir, "quarantine").collect()] == ["rejected"]
+    assert W.quarantine(spark, workdir).count() == told + 3
 
 
 def test_scheduled_loads_restart_and_share_a_warehouse(spark, workdir):

@@ -11,11 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultline.session import cut_lineage
 from vaultline.sources import fs
 
+#: Spark's folder name for rows whose part is null.
+NO_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(d.split("=", 1)[1]) for d in fs.child_dirs(spark, folder) if d.startswith("v="))
@@ -49,7 +53,8 @@ def update_state(
     columns of ``changes``. There should be few parts: their names reach Spark's driver.
     """
     spark, changes = changes.sparkSession, cut_lineage(changes)
-    touched = {r.part for r in changes.select(changes.part.cast("string").alias("part")).distinct().collect()}
+    part = F.coalesce(changes.part.cast("string"), F.lit(NO_PART)).alias("part")
+    touched = {r.part for r in changes.select(part).distinct().collect()}
     if touched:
         old = read_state(spark, folder, changes.schema, touched)
         version = max(_versions(spark, folder), default=0) + 1
