@@ -12,7 +12,7 @@ from tests.compare import spark_rows
 from vaultline.functions.text import clean_word
 from vaultline.operators import cdc
 from vaultline.plans import changes, load
-from vaultline.sources.changes import RECORD_SCHEMA
+from vaultline.sources.changes import RECORD_SCHEMA, write_ordered_log
 from vaultline.streaming import jobs, offsets
 
 
@@ -63,6 +63,20 @@ def test_landing_goes_on_from_stored_offsets(spark, tables_dir):
     assert len(got) == len(want) and {(r.topic, r.partition, r.offset) for r in got} == want
 
 
+def test_longer_logs_take_larger_batches_in_offset_order(spark, workdir):
+    at = F.lit("2026-03-04").cast("timestamp")
+    records = spark.range(400).select(
+        F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"), F.expr("id div 2").alias("offset"),
+        at.alias("timestamp"), F.lit(None).cast("binary").alias("key"), F.lit(None).cast("binary").alias("value"),
+    )
+    log = write_ordered_log(records, f"{workdir}/log", 12)
+    assert jobs.batch_files(spark, log) == 3
+    times = spark.read.parquet(log).groupBy("_metadata.file_modification_time").agg(F.min("offset"), F.max("offset"), F.count("*"))
+    files = sorted(tuple(r) for r in times.collect())
+    assert len(files) == 12 and sum(n for *_, n in files) == 400
+    assert all(last < first for (_, _, last, _), (_, first, _, _) in zip(files, files[1:]))
+
+
 def test_images_without_offsets_do_not_count(spark, tables_dir, workdir, monkeypatch):
     records = changes.records(spark, tables_dir).filter("offset < 200")
     offsets.land_batch(records.filter("offset < 90"), workdir)

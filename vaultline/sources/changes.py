@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vaultline.session import use_utc
+from vaultline.sources import fs
 
 TOPIC_PREFIX = "bankcdc.public."
 RECORD_SCHEMA = T.StructType(
@@ -72,11 +73,11 @@ def write_topic_log(records: DataFrame, path: str, files: int) -> str:
     return path
 
 
-def write_ordered_log(records: DataFrame, path: str, steps: int) -> str:
-    """Store records in ``steps`` deliveries, so that a stream meets the offsets of each partition in order."""
-    edges = [int(e) for e in records.approxQuantile("offset", [i / steps for i in range(1, steps)], 0.001)]
-    for low, high in zip([None, *edges], [*edges, None]):
-        after = F.lit(True) if low is None else F.col("offset") > low
-        until = F.lit(True) if high is None else F.col("offset") <= high
-        records.select(*RECORD_SCHEMA.fieldNames()).filter(after & until).coalesce(1).write.mode("append").parquet(path)
+def write_ordered_log(records: DataFrame, path: str, files: int) -> str:
+    """Store records in ``files`` Parquet files, so that a stream meets the offsets of each partition in order.
+
+    A stream takes up files by their modification times, which are set to follow the offsets.
+    """
+    records.select(*RECORD_SCHEMA.fieldNames()).filter("offset is not null").repartitionByRange(files, "offset").write.parquet(path)
+    fs.date_by_name(records.sparkSession, path)
     return path

@@ -26,17 +26,24 @@ from vaultline.plans import load
 from vaultline.session import scratch_dir, use_utc
 from vaultline.sources import fs
 from vaultline.sources import warehouse as W
-from vaultline.sources.changes import read_folder, write_ordered_log, write_topic_log
+from vaultline.sources.changes import RECORD_SCHEMA, read_folder, write_ordered_log, write_topic_log
 from vaultline.sources.tables import landed_tables, read_table
 from vaultline.streaming import landing as L
 from vaultline.streaming import offsets as O
 
 #: A replayed log has at least so many files, and no file has more rows.
 LEAST_FILES, ROWS_PER_FILE = 4, 250_000
+#: The same for change records, which cost more to decode: files are what the tasks of a batch share out.
+RECORDS_PER_FILE = 25_000
 
 
-def log_files(rows: DataFrame) -> int:
-    return max(LEAST_FILES, -(-rows.count() // ROWS_PER_FILE))
+def log_files(rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> int:
+    return max(LEAST_FILES, -(-rows.count() // rows_per_file))
+
+
+def batch_files(spark: SparkSession, log: str, least: int = 1) -> int:
+    """Files of a topic log that one batch takes: a quarter of them, so that batches grow with the log and not their number."""
+    return max(least, len(spark.read.schema(RECORD_SCHEMA).parquet(log).inputFiles()) // LEAST_FILES)
 
 
 def topic_log(spark: SparkSession, tables_dir: str) -> str:
@@ -48,8 +55,8 @@ def topic_log(spark: SparkSession, tables_dir: str) -> str:
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The included topics' records read as a stream from the earliest offset,
     with text values; returns everything the stream delivered."""
-    work = scratch_dir(spark, "read-changes")
-    stream = read_folder(spark, topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
+    work, log = scratch_dir(spark, "read-changes"), topic_log(spark, tables_dir)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
     q = L.stream_records_text(stream, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
@@ -57,8 +64,8 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode and land the change topics as a stream; returns the landed images."""
-    work = scratch_dir(spark, "land-stream")
-    stream = read_folder(spark, topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
+    work, log = scratch_dir(spark, "land-stream"), topic_log(spark, tables_dir)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
     return L.land_stream(spark, stream, f"{work}/landing", f"{work}/checkpoint")
 
 
@@ -70,11 +77,10 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     work = scratch_dir(spark, "land-resume")
     log = topic_log(spark, tables_dir)
     root, ckpt = f"{work}/landing", f"{work}/checkpoint"
-    first = L.start_landing(
-        read_folder(spark, log, stream=True, files_per_trigger=1), root, ckpt, trigger="1 second"
-    )
+    stream = read_folder(spark, log, stream=True, files_per_trigger=1)
+    first = L.start_landing(stream, root, ckpt, trigger="1 second")
     L.stop_after_first_batch(first)
-    L.await_all(L.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, ckpt))
+    L.await_all(L.start_landing(stream, root, ckpt))
     return L.landed_images(spark, root)
 
 
@@ -82,13 +88,14 @@ def resume_landing_without_checkpoint(spark: SparkSession, tables_dir: str) -> D
     """Land part of the topics, stop, lose the checkpoint, and land the rest from the stored offsets."""
     work = scratch_dir(spark, "land-offsets")
     root, records = f"{work}/landing", read_table(spark, tables_dir, "change_records")
-    log = write_ordered_log(records, f"{work}/log", log_files(records))
-    first = O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/first", "10 seconds")
+    log = write_ordered_log(records, f"{work}/log", log_files(records, RECORDS_PER_FILE))
+    stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log))
+    first = O.start_landing(stream, root, f"{work}/first", "1 minute")
     # Stopped between two batches, since Spark reports an interrupted one as a failure.
     while first.isActive and (first.status["isTriggerActive"] or O.landed_images(spark, root).isEmpty()):
         time.sleep(0.2)
     first.stop()
-    O.start_landing(read_folder(spark, log, stream=True, files_per_trigger=1), root, f"{work}/second").awaitTermination()
+    O.start_landing(stream, root, f"{work}/second").awaitTermination()
     return O.landed_images(spark, root)
 
 
@@ -150,7 +157,8 @@ def stream_txn_status(
     the same ``log``, a folder of topic records that may have grown, the stream goes on where it stopped.
     """
     work = work_dir or scratch_dir(spark, "txn-status")
-    stream = read_folder(spark, log or topic_log(spark, tables_dir), stream=True, files_per_trigger=2)
+    log = log or topic_log(spark, tables_dir)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
     status_steps(stream).writeStream.outputMode("update").foreachBatch(add_steps(f"{work}/counts")).option(
         "checkpointLocation", f"{work}/checkpoint"
     ).trigger(availableNow=True).start().awaitTermination()
