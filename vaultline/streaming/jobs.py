@@ -49,14 +49,14 @@ def batch_files(spark: SparkSession, log: str, least: int = 1) -> int:
 def topic_log(spark: SparkSession, tables_dir: str) -> str:
     """Replay folder of the change records, Parquet files in offset order."""
     path, records = scratch_dir(spark, "topic-log") + "/records", read_table(spark, tables_dir, "change_records")
-    return write_topic_log(records, path, log_files(records))
+    return write_topic_log(records, path, log_files(records, RECORDS_PER_FILE))
 
 
 def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The included topics' records read as a stream from the earliest offset,
     with text values; returns everything the stream delivered."""
     work, log = scratch_dir(spark, "read-changes"), topic_log(spark, tables_dir)
-    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log, 2))
     q = L.stream_records_text(stream, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
@@ -65,7 +65,7 @@ def read_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode and land the change topics as a stream; returns the landed images."""
     work, log = scratch_dir(spark, "land-stream"), topic_log(spark, tables_dir)
-    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log, 2))
     return L.land_stream(spark, stream, f"{work}/landing", f"{work}/checkpoint")
 
 
@@ -77,7 +77,7 @@ def resume_landing_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
     work = scratch_dir(spark, "land-resume")
     log = topic_log(spark, tables_dir)
     root, ckpt = f"{work}/landing", f"{work}/checkpoint"
-    stream = read_folder(spark, log, stream=True, files_per_trigger=1)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log))
     first = L.start_landing(stream, root, ckpt, trigger="1 second")
     L.stop_after_first_batch(first)
     L.await_all(L.start_landing(stream, root, ckpt))
@@ -158,7 +158,7 @@ def stream_txn_status(
     """
     work = work_dir or scratch_dir(spark, "txn-status")
     log = log or topic_log(spark, tables_dir)
-    stream = read_folder(spark, log, stream=True, files_per_trigger=2)
+    stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log, 2))
     status_steps(stream).writeStream.outputMode("update").foreachBatch(add_steps(f"{work}/counts")).option(
         "checkpointLocation", f"{work}/checkpoint"
     ).trigger(availableNow=True).start().awaitTermination()
