@@ -117,3 +117,23 @@ def test_first_image_decides_in_any_order_of_arrival(spark, workdir):
 
     assert run(change(5, 1, "DEPOSIT", "FAILED"), change(6, 1, "DEPOSIT", "COMPLETED"), change(7, 2, "DEPOSIT", "PENDING")) == {("deposit", 0, 1)}
     assert run(change(3, 1, "TRANSFER", "COMPLETED"), change(9, 2, "TRANSFER", "COMPLETED")) == {("deposit", 0, 0), ("transfer", 1, 0)}
+
+
+def test_copies_and_repeated_batches_change_no_count(spark, workdir):
+    """Made-up first images: a batch that runs twice, a late earlier image and a copy of it."""
+    counted = jobs.count_first_images(workdir)
+
+    def batch(epoch, *rows):
+        counted(spark.createDataFrame(rows, f"{jobs.FIRST_IMAGE}, changed boolean"), epoch)
+        return {tuple(r) for r in spark.read.parquet(f"{workdir}/counts/v={epoch}").collect() if r.transactions}
+
+    first = (1, 0, 5, "deposit", "failed", True, True), (2, 0, 6, "deposit", None, True, True)
+    assert batch(0, *first) == batch(0, *first) == {("deposit", 2, 0, 1)}
+    late = 1, 0, 3, "transfer", "completed", False, True
+    assert batch(1, late) == batch(1, late) == {("deposit", 1, 0, 0), ("transfer", 1, 1, 0)}
+    assert batch(2, (*late[:-1], False)) == {("deposit", 1, 0, 0), ("transfer", 1, 1, 0)}
+
+
+def test_first_images_are_found_without_python(spark, tables_dir):
+    plan = jobs.first_images(changes.records(spark, tables_dir))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from vaultline.functions.text import clean_word
 from vaultline.operators import cdc, landed
@@ -101,29 +99,31 @@ def resume_landing_without_checkpoint(spark: SparkSession, tables_dir: str) -> D
 
 # Live transaction status counts ---------------------------------------------------
 
-FIRST_IMAGE = "partition int, offset bigint, txn_type string, status string"
+FIRST_IMAGE = "id bigint, partition int, offset bigint, txn_type string, status string, new boolean"
 STATUS_STEP = "txn_type string, transactions bigint, completed_txn bigint, failed_txn bigint"
 
 
-def _status_steps(key: tuple, images: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new images of one transaction change in the counts: the smallest (partition, offset) decides."""
-    known = state.get if state.exists else None
-    best = min((tuple(r) for frame in images for r in frame[["partition", "offset", "txn_type", "status"]].itertuples(index=False)), key=lambda r: r[:2])
-    if known is None or best[:2] < known[:2]:
-        state.update(best)
-        steps = [(image[2], sign, sign * (image[3] == "completed"), sign * (image[3] == "failed")) for image, sign in ((known, -1), (best, 1)) if image]
-        yield pd.DataFrame(steps, columns=["txn_type", "transactions", "completed_txn", "failed_txn"])
+def first_images(changes: DataFrame) -> DataFrame:
+    """The first image so far, by (partition, offset), of each transaction that a batch of change records touches.
 
-
-def status_steps(changes: DataFrame) -> DataFrame:
-    """Steps in the counts of transactions per type, from a stream of change records.
-
-    The first image of every transaction is kept in Spark's state store, where a batch touches only its own ids.
+    On a stream, Spark's state store keeps it. ``changed`` tells whether this batch brought the image, and ``new``
+    whether no earlier batch held the transaction.
     """
+    now = F.current_timestamp()  # the same for all of a batch, and again if the batch is repeated
     images = cdc.decode_table(changes, "transactions").select(
-        "id", "partition", "offset", clean_word("txn_type").alias("txn_type"), clean_word("status").alias("status")
+        "id", F.struct("partition", "offset", clean_word("txn_type").alias("txn_type"), clean_word("status").alias("status"), now.alias("batch")).alias("image")
     ).filter("id is not null")
-    return images.groupBy("id").applyInPandasWithState(_status_steps, STATUS_STEP, FIRST_IMAGE, "update", "NoTimeout")
+    first = images.groupBy("id").agg(F.min("image").alias("image"), F.min("image.batch").alias("oldest"), F.max("image.batch").alias("newest"))
+    return first.select(
+        "id", "image.partition", "image.offset", "image.txn_type", "image.status",
+        ((F.col("oldest") == now) & (F.col("newest") == now)).alias("new"), (F.col("image.batch") == now).alias("changed"),
+    )
+
+
+def _steps(images: DataFrame, sign: int) -> DataFrame:
+    """What ``images`` add to the counts of their types, or take from them."""
+    counted = (F.when(F.col("status") == word, sign).otherwise(0).cast("bigint").alias(f"{word}_txn") for word in ("completed", "failed"))
+    return images.select("txn_type", F.lit(sign).cast("bigint").alias("transactions"), *counted)
 
 
 def _latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
@@ -134,11 +134,22 @@ def _latest_version(spark: SparkSession, path: str, below: int | None = None) ->
     return max(versions) if versions else None
 
 
-def add_steps(counts_dir: str) -> Callable[[DataFrame, int], None]:
+def count_first_images(work: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function: the counts after a batch, one row a type. A repeated batch writes the same version again."""
-
-    def apply(steps: DataFrame, epoch: int) -> None:
-        spark = steps.sparkSession
+    counts_dir, images_dir = f"{work}/counts", f"{work}/first_images"
+
+    def apply(images: DataFrame, epoch: int) -> None:
+        spark = images.sparkSession
+        images.filter("changed").drop("changed").write.mode("overwrite").parquet(f"{images_dir}/v={epoch}")
+        held = spark.read.schema(f"{FIRST_IMAGE}, v bigint").parquet(images_dir)
+        fresh = held.filter(F.col("v") == epoch)
+        steps = _steps(fresh, 1)
+        # Only where an earlier image arrives late does the one that counted so far have to be looked up.
+        late = fresh.filter("not new").select("id")
+        if not late.isEmpty():
+            image = F.struct("partition", "offset", "txn_type", "status")
+            counted = held.filter(F.col("v") < epoch).join(late, "id", "left_semi").groupBy("id").agg(F.min(image).alias("image"))
+            steps = steps.unionByName(_steps(counted.select("image.*"), -1))
         before = _latest_version(spark, counts_dir, below=epoch)
         if before is not None:
             steps = steps.unionByName(spark.read.schema(STATUS_STEP).parquet(f"{counts_dir}/v={before}"))
@@ -159,7 +170,7 @@ def stream_txn_status(
     work = work_dir or scratch_dir(spark, "txn-status")
     log = log or topic_log(spark, tables_dir)
     stream = read_folder(spark, log, stream=True, files_per_trigger=batch_files(spark, log, 2))
-    status_steps(stream).writeStream.outputMode("update").foreachBatch(add_steps(f"{work}/counts")).option(
+    first_images(stream).writeStream.outputMode("update").foreachBatch(count_first_images(work)).option(
         "checkpointLocation", f"{work}/checkpoint"
     ).trigger(availableNow=True).start().awaitTermination()
     latest = _latest_version(spark, f"{work}/counts")
