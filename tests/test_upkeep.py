@@ -109,3 +109,13 @@ def test_repaired_amounts_are_rounded(spark):
     got = {r.id: r.amount for r in cdc.repair_amounts(fed).collect()}
     assert got == {i: v and Decimal(v) for i, v in enumerate(cases.values())} | {90: Decimal("2.66")}
     assert spark_rows(cdc.repair_amounts(fed).select("offset"))
+
+
+def test_a_topic_stored_in_one_piece_is_parsed_on_all_cores(spark):
+    records = spark.range(0, 400, 1, 1).selectExpr(
+        "if(id < 200, 'x.accounts', 'x.customers') AS topic", "0 AS partition", "id AS offset", "encode('{}', 'UTF-8') AS value"
+    )
+    dealt = cdc.dealt(records, "accounts")
+    assert dealt.columns == records.columns and dealt.count() == 200
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 100
