@@ -87,7 +87,7 @@ def changes_to_marts(spark: SparkSession, tables_dir: str, work_dir: str | None
     root, wh = f"{work}/landing", f"{work}/warehouse"
     records = spark.read.parquet(f"{tables_dir.rstrip('/')}/change_records.parquet")
     for table in cdc.TABLES:
-        landing.land_table(cdc.decode_table(records, table), root, table)
+        landing.land_table(cdc.decode_table(cdc.dealt(records, table), table), root, table)
     load.load_folder(spark, root, wh)
     raw = [W.raw_rows(spark, wh, t) for t in cdc.TABLES]
     publish(spark, *raw, f"{work}/marts", database=CHANGES_DATABASE, view_prefix="changes_")
