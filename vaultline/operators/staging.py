@@ -15,6 +15,10 @@ Scale notes
   build it: :func:`account_activity` aggregates transactions per account and
   type first (partial aggregation before the shuffle) and joins the small result
   to the customer-account pairs. Every mart is an exact function of that table.
+* Versions of one busy account compress so well that adaptive skew handling
+  overlooks them, yet a task must hold them all to join them. In
+  :func:`account_activity` they stay where they are, and their few customers and
+  statistics come to them by broadcast.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql import functions as F
 from vaultline.functions.money import MONEY, sum_if
 from vaultline.functions.text import clean_word, simple_lower, trim_spaces
 
+#: An account is busy with more than one part in so many of all account rows. There are fewer busy accounts than this.
+BUSY_PARTS = 1000
+
 WIDE_COLUMNS = (
     "customer_id",
     "first_name",
@@ -93,6 +100,10 @@ def join_inputs(
 def customer_account_pairs(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each customer row with each of its account rows; customers without any get one
     row with NULL account columns. Accounts without a customer are dropped."""
+    return _with_accounts(customers, accounts).unionByName(_without_accounts(customers, accounts))
+
+
+def _with_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
     acc = accounts.select(
         F.col("account_id"),
         F.col("customer_id").alias("account_customer_id"),
@@ -100,10 +111,13 @@ def customer_account_pairs(customers: DataFrame, accounts: DataFrame) -> DataFra
         F.col("balance").alias("account_balance"),
         F.col("currency").alias("account_currency"),
     )
-    matched = customers.join(
+    return customers.join(
         acc, customers["customer_id"] == acc["account_customer_id"], "inner"
     )
-    lonely = customers.join(
+
+
+def _without_accounts(customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    return customers.join(
         accounts.select("customer_id").distinct(), "customer_id", "left_anti"
     ).select(
         "customer_id",
@@ -116,7 +130,6 @@ def customer_account_pairs(customers: DataFrame, accounts: DataFrame) -> DataFra
         F.lit(None).cast(MONEY).alias("account_balance"),
         F.lit(None).cast("string").alias("account_currency"),
     )
-    return matched.unionByName(lonely)
 
 
 def _wide(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -201,6 +214,15 @@ def transaction_stats(transactions: DataFrame) -> DataFrame:
     )
 
 
+def busy_accounts(raw_accounts: DataFrame) -> DataFrame:
+    """The few accounts that hold a large share of all account rows, as ``account_id, customer_id``."""
+    ids = [F.col(source).cast("bigint").alias(name) for source, name in (("id", "account_id"), ("customer_id", "customer_id"))]
+    total = raw_accounts.agg(F.count(F.lit(1)).alias("total"))
+    named = raw_accounts.where("id is not null and customer_id is not null")
+    counts = named.groupBy(*ids).count().crossJoin(F.broadcast(total))
+    return counts.where(F.col("count") * BUSY_PARTS > F.col("total")).select("account_id", "customer_id")
+
+
 def account_activity(
     raw_customers: DataFrame, raw_accounts: DataFrame, raw_transactions: DataFrame
 ) -> DataFrame:
@@ -213,8 +235,23 @@ def account_activity(
     sums, without repeating transactions per balance version.
     """
     c, a, t = join_inputs(raw_customers, raw_accounts, raw_transactions)
-    pairs = customer_account_pairs(c, a)
-    stats = transaction_stats(t).withColumnRenamed("account_id", "stats_account_id")
+    stats = transaction_stats(t)
+    busy = F.broadcast(busy_accounts(raw_accounts))
+    both = ["account_id", "customer_id"]
+    # A given number of partitions is not merged. Merged by their compressed size, these rows would fill a task's memory.
+    parts = int(raw_accounts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _with_accounts(c, a.join(busy, both, "left_anti")).repartition(parts, "account_id")
+    few = _with_accounts(
+        F.broadcast(c.join(busy, "customer_id", "left_semi")),
+        a.join(busy, both, "left_semi").repartition(parts, "account_id", "balance"),
+    )
+    few_stats = F.broadcast(stats.join(busy, "account_id", "left_semi"))
+    matched = _with_stats(most, stats).unionByName(_with_stats(few, few_stats))
+    return matched.unionByName(_without_accounts(c, a), allowMissingColumns=True)
+
+
+def _with_stats(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+    stats = stats.withColumnRenamed("account_id", "stats_account_id")
     return pairs.join(
         stats, pairs["account_id"] == stats["stats_account_id"], "left"
     ).drop("stats_account_id")
